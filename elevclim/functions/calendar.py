@@ -13,13 +13,11 @@ MICROS_PER_DAY = 86_400_000_000
 def parse_day(text: Column) -> Column:
     """The date written in ``text`` as ``yyyyMMdd``, or NULL unless it is a real calendar day.
 
-    ``try_to_date`` alone accepts no impossible day, but the round trip through
-    ``date_format`` also rejects any text that is not exactly eight digits of that day.
+    Spark's parser resolves dates strictly, so ``try_to_date`` gives NULL for impossible days
+    such as ``19270230`` or ``19600600``; the pattern test rejects any text that is not
+    exactly eight digits (such as ``1988-06-01`` or a nine-digit year).
     """
-    day = F.try_to_date(text, "yyyyMMdd")
-    return F.when(
-        text.rlike("^[0-9]{8}$") & (F.date_format(day, "yyyyMMdd") == text), day
-    )
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def period_of(year: Column, periods=PERIODS) -> Column:
@@ -32,6 +30,15 @@ def period_of(year: Column, periods=PERIODS) -> Column:
     return expr
 
 
+def in_periods(year: Column, periods=PERIODS) -> Column:
+    """``year`` lies in one of ``periods``: one range test when they are contiguous."""
+    ordered = sorted(periods)
+    contiguous = all(b[0] == a[1] + 1 for a, b in zip(ordered, ordered[1:]))
+    if contiguous:
+        return year.between(ordered[0][0], ordered[-1][1])
+    return period_of(year, periods).isNotNull()
+
+
 def days_in_month(year: Column, month: Column) -> Column:
     """Calendar length of a month, 29 for February of a leap year."""
     return F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from elevclim.functions.calendar import period_of
+from elevclim.functions.calendar import in_periods, period_of
 from elevclim.settings import METRICS, PERIODS
 
 
@@ -17,8 +17,12 @@ def metrics_to_long(monthly: DataFrame, metrics=METRICS, keys=("id", "year", "mo
 
 
 def with_period(long: DataFrame, periods=PERIODS) -> DataFrame:
-    """Adds the period label of ``year`` and keeps rows inside a period."""
-    return long.withColumn("period", period_of(F.col("year"), periods)).filter(F.col("period").isNotNull())
+    """Keeps rows inside a period and adds the period label of ``year``.
+
+    The filter is a plain range test on ``year``, so Spark pushes it below the daily and
+    monthly aggregates to the scan and never evaluates the label chain there.
+    """
+    return long.filter(in_periods(F.col("year"), periods)).withColumn("period", period_of(F.col("year"), periods))
 
 
 def station_normals(monthly: DataFrame, periods=PERIODS, metrics=METRICS) -> DataFrame:

@@ -23,7 +23,8 @@ def number_rows(df: DataFrame, order: Sequence[str], buckets: Sequence[Column |
     )
     within = Window.partitionBy(*bucket_names).orderBy(*order)
     ranked = keyed.withColumn("_pos", F.row_number().over(within))
-    sizes = keyed.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_size"))
+    # Sizes come from the ranked rows, already partitioned by bucket: no second shuffle.
+    sizes = ranked.groupBy(*bucket_names).agg(F.max("_pos").alias("_size"))
     before = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         *bucket_names, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")

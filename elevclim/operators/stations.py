@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from elevclim.functions.text import decimal_or_null, fixed_field
@@ -66,18 +66,13 @@ def kept_stations(lines: DataFrame, country: str = COUNTRY_PREFIX, excluded=EXCL
     ambiguous and gives no station.
     """
     parsed = parse_catalogue(lines.select("value"))
-    passing = (
-        parsed.filter(first_failed_check(country, excluded, above).isNull())
-        .select(*PARSED)
-        .distinct()
-    )
-    per_code = Window.partitionBy("station_name")
-    unique = passing.withColumn("_variants", F.count(F.lit(1)).over(per_code)).filter(
-        F.col("_variants") == 1
-    )
-    numbered = number_rows(
-        unique.drop("_variants"), order=["station_name"], buckets=[F.substring("station_name", 1, 7)]
-    )
+    passing = parsed.filter(first_failed_check(country, excluded, above).isNull())
+    fields = F.struct(*PARSED[1:])
+    # One aggregate per code: the code is unambiguous when its smallest and largest parsed
+    # tuples agree, which also collapses identical lines.
+    per_code = passing.groupBy("station_name").agg(F.min(fields).alias("_lo"), F.max(fields).alias("_hi"))
+    unique = per_code.filter(F.col("_lo") == F.col("_hi")).select("station_name", "_lo.*")
+    numbered = number_rows(unique, order=["station_name"], buckets=[F.substring("station_name", 1, 7)])
     return numbered.select(F.col("id").cast("int").alias("id"), *PARSED)
 
 

@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elevclim.functions.calendar import days_in_month, period_of
+from elevclim.functions.calendar import days_in_month
+from elevclim.operators.normals import with_period
 from elevclim.operators.readings import clean_daily, daily_from_readings, pivot_all_stations, quarantine
 from elevclim.plans import common
 from elevclim.session import workspace
@@ -139,7 +140,7 @@ def approx_daily_percentiles(spark: SparkSession, root: str, accuracy: int = 10_
     record is summarized in partial aggregates before the shuffle; rank error <= 1/accuracy.
     """
     daily = common.daily(spark, root).filter(F.col("tmax").isNotNull())
-    daily = daily.withColumn("period", period_of(F.col("year"))).filter(F.col("period").isNotNull())
+    daily = with_period(daily)
     q = F.percentile_approx("tmax", [0.1, 0.5, 0.9], accuracy)
     per = daily.groupBy("id", "period").agg(F.count(F.lit(1)).alias("days"), q.alias("_q"))
     return per.select(

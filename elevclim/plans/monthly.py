@@ -7,8 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from elevclim.functions.calendar import parse_day, period_of
-from elevclim.operators.normals import annual_means, metrics_to_long
+from elevclim.functions.calendar import parse_day
+from elevclim.operators.normals import annual_means, metrics_to_long, with_period
 from elevclim.operators.readings import daily_from_readings, monthly_rollup, station_keys
 from elevclim.plans import common
 from elevclim.session import workspace
@@ -153,9 +153,7 @@ def monthly_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Each station-month's departure from the station's normal for the same calendar month
     and period, per metric."""
     monthly = common.monthly(spark, root)
-    long = metrics_to_long(monthly).withColumn("period", period_of(F.col("year"))).filter(
-        F.col("period").isNotNull()
-    )
+    long = with_period(metrics_to_long(monthly))
     same_month = Window.partitionBy("metric", "period", "month", "id")
     joined = long.withColumn("normal", F.avg("value").over(same_month))
     return joined.select(
