@@ -42,10 +42,11 @@ def zone_edges(vertices: DataFrame) -> DataFrame:
     """Non-horizontal edges of every ring, ends ordered by y: ``zone, x_low, y_low, x_high, y_high``.
 
     Consecutive vertices in ``seq`` order form the edges; the rings are closed, so the last
-    vertex repeats the first. The zone code is upper-cased.
+    vertex repeats the first. The zone code is upper-cased. A repeated vertex row only adds a
+    zero-length edge, which the horizontal-edge filter drops, so no de-duplication is needed.
     """
     ring = Window.partitionBy("state", "ring").orderBy("seq")
-    pts = vertices.dropDuplicates(["state", "ring", "seq"]).select(
+    pts = vertices.select(
         F.upper("state").alias("zone"),
         "x",
         "y",
