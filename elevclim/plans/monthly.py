@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from elevclim.functions.calendar import parse_day
 from elevclim.operators.normals import annual_means, metrics_to_long, with_period
-from elevclim.operators.readings import daily_from_readings, monthly_rollup, station_keys
+from elevclim.operators.day_sums import StationDaySums, readings_to_sums, sums_to_daily
+from elevclim.operators.readings import monthly_rollup
 from elevclim.plans import common
-from elevclim.session import workspace
+from elevclim.session import cut_lineage, workspace
 from elevclim.settings import METRICS
 from elevclim.sources import files, jdbc, schemas, tables
 from elevclim.plans.sql_common import CATALOGUE_VIEWS, DAILY_VIEWS, MONTHLY_VIEWS, with_views
@@ -51,38 +53,37 @@ def jdbc_monthly_roundtrip(spark: SparkSession, root: str, url: str, table: str
     return jdbc.read_table_ranges(spark, url, table, "id", lower, upper, partitions, properties)
 
 
-def merge_late_readings(spark: SparkSession, readings: DataFrame, stations: DataFrame,
-                        new_readings: DataFrame, daily_path: str, monthly_path: str) -> DataFrame:
-    """Merge ``new_readings`` into stored daily and monthly folders (year-partitioned).
+def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings: DataFrame, sums_path: str,
+                        daily_path: str, monthly_path: str, merge_id: str | None = None) -> DataFrame:
+    """Merge ``new_readings`` into stored daily and monthly folders (year-partitioned) and the
+    station-day sums kept at ``sums_path``.
 
-    Only station-days touched by a new reading are recomputed, from every reading of those
-    station-days in ``readings`` (the full archive, new readings included); only the
-    station-months holding them are rolled up again. Each touched year folder is rewritten
-    with its untouched rows kept as stored, through a staging copy, so the result equals a
-    full rebuild. Returns the monthly table.
+    The new readings become station-day sums that are added to the stored sums, so only the
+    new readings and the touched years are read, never the archive of earlier readings. Only
+    station-days touched by a new reading get new daily rows and only the station-months
+    holding them are rolled up again; every other row of a touched year is kept as stored.
+    Folders are replaced year by year through staging copies. Pass a stable ``merge_id`` to
+    make a retried merge safe: a merge whose staging is complete is replayed, not added again.
+    Returns the monthly table.
     """
-    keys = station_keys(stations)
-    touched = (
-        new_readings.select("station_name", "date")
-        .withColumn("day", parse_day(F.col("date")))
-        .filter(F.col("day").isNotNull())
-        .join(keys, "station_name")
-        .select("station_name", "date", "id", "day")
-        .distinct()
-    )
-    touched_readings = readings.join(touched.select("station_name", "date"), ["station_name", "date"], "left_semi")
-    recomputed = daily_from_readings(touched_readings, stations)
-    touched_days = touched.select("id", F.col("day").alias("date"))
-    years = [r["year"] for r in touched.select(F.year("day").alias("year")).distinct().collect()]
+    sums = StationDaySums(spark, sums_path)
+    batch = cut_lineage(readings_to_sums(new_readings, stations))
+    touched = batch.select("id", "date", "year", "month")
+    years = [r["year"] for r in touched.select("year").distinct().collect()]
     if not years:
         return spark.read.parquet(monthly_path).select(*schemas.MONTHLY.fieldNames())
+    sums.merge(batch, merge_id or uuid.uuid4().hex)
+
+    touched_days = touched.select("id", "date")
+    current = sums.read().filter(F.col("year").isin(years))
+    recomputed = sums_to_daily(current.join(touched_days, ["id", "date"], "left_semi"))
     old_daily = files.read_daily(spark, daily_path).filter(F.col("year").isin(years))
     new_daily = old_daily.join(touched_days, ["id", "date"], "left_anti").unionByName(recomputed)
     staging = workspace(spark, "daily-merge")
     files.write_daily(new_daily, staging)
     files.write_daily(files.read_daily(spark, staging), daily_path)
 
-    months = touched_days.select("id", F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    months = touched.select("id", "year", "month").distinct()
     daily_now = files.read_daily(spark, daily_path).filter(F.col("year").isin(years))
     rolled = monthly_rollup(daily_now.join(months, MONTHLY_KEY, "left_semi"))
     old_monthly = spark.read.parquet(monthly_path).filter(F.col("year").isin(years)).select(*schemas.MONTHLY.fieldNames())
@@ -101,8 +102,9 @@ def utc_instant(text: str) -> F.Column:
 
 
 def merge_late_observations(spark: SparkSession, root: str, cutoff: str = "2010-01-01 00:00:00") -> DataFrame:
-    """Build daily and monthly tables from readings loaded before ``cutoff`` (UTC), then
-    upsert the readings loaded at or after it; both tables end equal to a full rebuild."""
+    """Build the daily, monthly and station-day sum tables from readings loaded before
+    ``cutoff`` (UTC), then merge the readings loaded at or after it; both tables end equal to
+    a full rebuild from all readings."""
     obs = tables.read_observations(spark, root)
     stations = common.stations(spark, root)
     cut = utc_instant(cutoff)
@@ -110,9 +112,11 @@ def merge_late_observations(spark: SparkSession, root: str, cutoff: str = "2010-
     late = obs.filter(F.col("loaded_at") >= cut)
     daily_path = workspace(spark, "daily")
     monthly_path = workspace(spark, "monthly")
-    files.write_daily(daily_from_readings(early, stations), daily_path)
+    sums_path = workspace(spark, "day-sums")
+    StationDaySums(spark, sums_path).replace(readings_to_sums(early, stations))
+    files.write_daily(sums_to_daily(spark.read.parquet(f"{sums_path}/sums")), daily_path)
     files.write_partitioned(monthly_rollup(files.read_daily(spark, daily_path)), monthly_path, "year")
-    return merge_late_readings(spark, obs, stations, late, daily_path, monthly_path)
+    return merge_late_readings(spark, stations, late, sums_path, daily_path, monthly_path, merge_id=cutoff)
 
 
 def station_annual_means(spark: SparkSession, root: str) -> DataFrame:

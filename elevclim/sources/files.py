@@ -10,6 +10,13 @@ from elevclim.sources import schemas
 YEAR_FOLDER = "yr"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store), asked through
+    the Hadoop file system API of the session."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_observations_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headerless yearly reading files with a fixed eight-column schema.
 

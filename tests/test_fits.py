@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from elevclim.operators.regression import fit_lines, fit_planes, leave_one_out_errors, trimmed_fits
 

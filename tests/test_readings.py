@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from elevclim.operators.readings import clean_daily, daily_from_readings, monthly_rollup, quarantine
 from elevclim.sources import schemas
