@@ -69,7 +69,8 @@ long AS (
   UNION ALL SELECT id, year, 'prcp', prcp FROM annual WHERE prcp IS NOT NULL
 )
 SELECT id, metric, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
-       regr_slope(value, CAST(year AS DOUBLE)) * 10 AS per_decade, regr_r2(value, CAST(year AS DOUBLE)) AS r2
+       CASE WHEN min(year) < max(year) THEN regr_slope(value, CAST(year AS DOUBLE)) * 10 END AS per_decade,
+       CASE WHEN min(year) < max(year) THEN regr_r2(value, CAST(year AS DOUBLE)) END AS r2
 FROM long WHERE year BETWEEN 1919 AND 2018 GROUP BY id, metric"""
 
 STATE_SEASONAL_PROFILE_SQL = with_views(CATALOGUE_VIEWS, DAILY_VIEWS, MONTHLY_VIEWS) + wide(
