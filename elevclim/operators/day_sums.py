@@ -71,14 +71,19 @@ class StationDaySums:
     def merge(self, batch_sums: DataFrame, batch_id: int | str) -> None:
         staging = f"{self.root}/staging/batch_id={batch_id}"
         if not path_exists(self.spark, f"{staging}/_SUCCESS"):
-            years = [r["year"] for r in batch_sums.select("year").distinct().collect()]
-            if not years:
-                return
-            current = self.read()
-            merged = batch_sums
-            if current is not None:
-                merged = current.filter(F.col("year").isin(years)).unionByName(batch_sums)
-            add_sums(merged).write.mode("overwrite").partitionBy("year").parquet(staging)
+            # The batch is used twice (its years, then the merge): keep it for this call.
+            batch_sums = batch_sums.persist()
+            try:
+                years = [r["year"] for r in batch_sums.select("year").distinct().collect()]
+                if not years:
+                    return
+                current = self.read()
+                merged = batch_sums
+                if current is not None:
+                    merged = current.filter(F.col("year").isin(years)).unionByName(batch_sums)
+                add_sums(merged).write.mode("overwrite").partitionBy("year").parquet(staging)
+            finally:
+                batch_sums.unpersist()
         staged = self.spark.read.parquet(staging)
         (
             staged.write.mode("overwrite")

@@ -66,18 +66,19 @@ def resume_daily(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Finish an interrupted ingestion into ``out`` so that it equals one complete run.
 
     Years listed in the manifest beside ``out`` are complete and left untouched. Every other
-    year present in the readings is written in one job with dynamic partition overwrite,
-    which discards a partly written year folder and writes missing ones; the manifest then
-    records them. Running again on a complete output writes nothing.
+    year is written in one job with dynamic partition overwrite, which discards a partly
+    written year folder and writes missing ones; the job commits its folders only when it
+    succeeds, so the year folders present afterwards are recorded in the manifest (a file
+    listing, no second pass over the data). Running again on a complete output writes nothing.
     """
     manifest = out.rstrip("/") + MANIFEST_SUFFIX
     done = _done_years(spark, manifest)
     daily = daily_from_readings(tables.read_observations(spark, root), common.stations(spark, root))
     todo = daily.filter(~F.col("year").isin(sorted(done))) if done else daily
-    years = [r["year"] for r in todo.select("year").distinct().collect()]
-    if years:
-        files.write_daily(todo, out)
-        spark.createDataFrame([(y,) for y in sorted(years)], "year int").write.mode("append").parquet(manifest)
+    files.write_daily(todo, out)
+    written = {int(v) for v in files.partition_values(spark, out, "year")} - done
+    if written:
+        mark_years_done(spark, out, sorted(written))
     return files.read_daily(spark, out)
 
 
@@ -93,8 +94,9 @@ def daily_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     out = workspace(spark, "daily-csv")
     daily = common.daily(spark, root)
     files.write_daily(daily, out, fmt="csv")
-    last = daily.agg(F.max("year")).first()[0]
-    if last is not None:
+    written = files.partition_values(spark, out, files.YEAR_FOLDER)
+    if written:
+        last = max(int(v) for v in written)
         files.write_daily(daily.filter(F.col("year") == last), out, fmt="csv")
     return files.read_daily(spark, out, fmt="csv")
 

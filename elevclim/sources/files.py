@@ -17,6 +17,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of ``column`` that have a ``column=value`` folder directly below ``path``: a file
+    listing, no data is read."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    names = [status.getPath().getName() for status in fs.listStatus(jpath) if status.isDirectory()]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
 def read_observations_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headerless yearly reading files with a fixed eight-column schema.
 
