@@ -23,10 +23,12 @@ STATION_RULES = dict(
 
 
 def publish_stations(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build the station table, check its rules, replace the table at ``out`` and return it."""
+    """Build the station table, check its rules, replace the table at ``out`` and the report of
+    rejected catalogue lines beside it (``<out>_rejected``), and return the table."""
     stations = common.stations(spark, root)
     stored = common.save(stations, out)
     assert_constraints(stored, **STATION_RULES)
+    common.save(catalogue_rejections(tables.read_station_lines(spark, root)), out.rstrip("/") + "_rejected")
     return stored
 
 

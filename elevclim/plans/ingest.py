@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from elevclim.functions.calendar import days_in_month
+from elevclim.functions.calendar import days_in_month, parse_day
 from elevclim.operators.normals import with_period
 from elevclim.operators.readings import clean_daily, daily_from_readings, pivot_all_stations, quarantine
 from elevclim.plans import common
@@ -21,11 +21,20 @@ from elevclim.plans.sql_common import CATALOGUE_VIEWS, DAILY_VIEWS, with_views
 MANIFEST_SUFFIX = "_years_done"
 
 
+def quarantine_bad_dates(readings: DataFrame, out: str) -> None:
+    """Set aside readings whose date is not a real ``yyyyMMdd`` day, replacing ``out``."""
+    bad = readings.filter(parse_day(F.col("date")).isNull())
+    bad.write.mode("overwrite").parquet(out)
+
+
 def write_daily_years(spark: SparkSession, root: str, out: str, years: list[int] | None = None,
-                      fmt: str = "parquet") -> None:
-    """Ingest readings into ``out``, one folder per year. With ``years`` only those years are
-    read and replaced; other years' folders stay as they were."""
+                      fmt: str = "parquet", quarantine: bool = True) -> None:
+    """Ingest readings into ``out``, one folder per year, and set readings with invalid dates
+    aside in ``<out>_bad_dates``. With ``years`` only those years are read and replaced;
+    other years' folders stay as they were (and no quarantine is written)."""
     obs = tables.read_observations(spark, root)
+    if quarantine and years is None:
+        quarantine_bad_dates(obs, out.rstrip("/") + "_bad_dates")
     if years is not None:
         # A prefix test on the raw column is pushed to the Parquet scan as StringStartsWith.
         obs = obs.filter(reduce(operator.or_, [F.col("date").startswith(f"{y:04d}") for y in years]))

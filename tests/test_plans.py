@@ -18,3 +18,19 @@ def test_core_chain_stays_in_the_jvm(spark, sf001):
     for df in (common.models(spark, sf001), common.cells(spark, sf001)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_no_cross_joins_and_partial_aggregation_first(spark, sf001):
+    from elevclim.plans import surfaces, trends
+    from elevclim.plans import readings_reports
+    frames = [
+        surfaces.state_summary_frame(spark, sf001),
+        surfaces.band_summary_frame(spark, sf001),
+        trends.band_station_normals(spark, sf001),
+        readings_reports.duplicate_readings(spark, sf001),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    daily_plan = _plan(common.daily(spark, sf001))
+    assert "partial_avg" in daily_plan

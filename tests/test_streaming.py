@@ -15,17 +15,20 @@ from elevclim.streaming.state import StationDaySums, day_sums
 from tests.compare import _norm
 
 
-def _split_readings(root: str, parts: int) -> tuple[str, list[str]]:
-    """Copy the readings into ``parts`` files ordered by load time, as they would arrive."""
+def _split_readings(root: str, parts: int, write_first: int | None = None):
+    """Copy the readings into ``parts`` files ordered by load time, as they would arrive.
+    Only the first ``write_first`` files are written now; the returned function writes the rest."""
     table = pq.read_table(os.path.join(root, "observations.parquet")).sort_by("loaded_at")
     folder = tempfile.mkdtemp(prefix="arrivals-")
     step = -(-table.num_rows // parts)
-    names = []
-    for i in range(parts):
-        name = os.path.join(folder, f"observations_{i:03d}.parquet")
-        names.append(name)
-        pq.write_table(table.slice(i * step, step), name)
-    return folder, names
+
+    def write(indices):
+        for i in indices:
+            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"observations_{i:03d}.parquet"))
+
+    first = parts if write_first is None else write_first
+    write(range(first))
+    return folder, lambda: write(range(first, parts))
 
 
 def _rows(df, cols):
@@ -43,15 +46,11 @@ def _same(a, b):
 
 
 def test_daily_upsert_survives_a_restart(spark, sf001):
-    folder, names = _split_readings(sf001, 4)
-    held = names[2:]
-    for name in held:
-        os.rename(name, name + ".later")
+    folder, write_rest = _split_readings(sf001, 4, write_first=2)
     stations = common.stations(spark, sf001)
     out = tempfile.mkdtemp(prefix="daily-stream-")
     upsert_daily(spark, folder, stations, out, files_per_batch=1)
-    for name in held:
-        os.rename(name + ".later", name)
+    write_rest()
     result = upsert_daily(spark, folder, stations, out, files_per_batch=1)
     expected = daily_from_readings(tables.read_observations(spark, sf001), stations)
     cols = expected.columns
