@@ -34,26 +34,30 @@ def attach_stations(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return readings.join(station_keys(stations), "station_name")
 
 
-def element_means(readings: DataFrame, keys: list[str], metrics=METRICS) -> DataFrame:
+def element_means(readings: DataFrame, keys: list[str], metrics=METRICS, divisors=None) -> DataFrame:
     """Long readings to one row per ``keys`` with one column per metric.
 
-    Each metric is the mean of the non-null ``data`` of its element, scaled to its unit; NULL
-    when the group has no such reading. A group with only other elements still gives a row.
-    One aggregate in place of ``pivot``, so Spark makes one shuffle with map-side partial sums.
+    Each metric is the mean of the non-null ``data`` of its element divided by its divisor
+    (default: temperatures by 10 to degrees C, precipitation left in tenths of a mm; pass
+    ``{"prcp": 10.0}`` for mm). NULL when the group has no such reading. A group with only other
+    elements still gives a row. One aggregate in place of ``pivot``, so Spark makes one shuffle
+    with map-side partial sums.
     """
+    scale = {**METRIC_DIVISOR, **(divisors or {})}
     aggs = [
-        (F.avg(F.when(F.col("data_type") == ELEMENT_OF_METRIC[m], F.col("data"))) / METRIC_DIVISOR[m]).alias(m)
+        (F.avg(F.when(F.col("data_type") == ELEMENT_OF_METRIC[m], F.col("data"))) / scale[m]).alias(m)
         for m in metrics
     ]
     return readings.groupBy(*keys).agg(*aggs)
 
 
-def daily_from_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
+def daily_from_readings(readings: DataFrame, stations: DataFrame, divisors=None) -> DataFrame:
     """One row per kept station and real day with any reading: tmax and tmin in degrees C,
-    prcp in raw tenths of a mm. Copies, flagged readings and sentinels all count."""
+    prcp in raw tenths of a mm unless ``divisors`` says otherwise. Copies, flagged readings and
+    sentinels all count."""
     dated = with_day(readings.select("station_name", "date", "data_type", "data"))
     joined = attach_stations(dated.filter(F.col("day").isNotNull()), stations)
-    daily = element_means(joined, ["id", "day", "elevation"])
+    daily = element_means(joined, ["id", "day", "elevation"], divisors=divisors)
     return daily.select(
         "id",
         F.col("day").alias("date"),

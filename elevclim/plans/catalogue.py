@@ -11,7 +11,7 @@ from elevclim.operators.quality import assert_constraints
 from elevclim.operators.stations import catalogue_rejections
 from elevclim.plans import common
 from elevclim.session import workspace
-from elevclim.sources import tables
+from elevclim.sources import jdbc, tables
 from elevclim.plans.sql_common import CATALOGUE_VIEWS, DAILY_VIEWS, with_views
 
 # Column limits of the station table as the database declares them.
@@ -22,13 +22,21 @@ STATION_RULES = dict(
 )
 
 
-def publish_stations(spark: SparkSession, root: str, out: str) -> DataFrame:
+# Declared column types of the database station table.
+STATION_COLUMN_TYPES = "station_name VARCHAR(20), state VARCHAR(20), name VARCHAR(100)"
+
+
+def publish_stations(spark: SparkSession, root: str, out: str, url: str | None = None,
+                     table: str = "stations", properties: dict | None = None) -> DataFrame:
     """Build the station table, check its rules, replace the table at ``out`` and the report of
-    rejected catalogue lines beside it (``<out>_rejected``), and return the table."""
+    rejected catalogue lines beside it (``<out>_rejected``), and, given a JDBC ``url``, replace
+    the database station table with declared column types. Returns the table."""
     stations = common.stations(spark, root)
     stored = common.save(stations, out)
     assert_constraints(stored, **STATION_RULES)
     common.save(catalogue_rejections(tables.read_station_lines(spark, root)), out.rstrip("/") + "_rejected")
+    if url:
+        jdbc.replace_table(stored, url, table, properties, column_types=STATION_COLUMN_TYPES)
     return stored
 
 

@@ -3,6 +3,7 @@ the dashboard reads."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,15 +41,21 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     only repeats the current step.
     """
     o = RefreshOutputs(out)
-    stations = publish_stations(spark, root, o.path("stations"))
 
-    files.write_daily(daily_from_readings(tables.read_observations(spark, root), stations), o.path("daily"))
-    daily = files.read_daily(spark, o.path("daily"))
+    def grid_branch() -> DataFrame:
+        return common.save(common.cells(spark, root).select(*schemas.CELLS.fieldNames()), o.path("cells"))
 
-    files.write_partitioned(monthly_rollup(daily), o.path("monthly"), "year")
-    monthly = spark.read.parquet(o.path("monthly")).select(*schemas.MONTHLY.fieldNames())
+    # The grid does not depend on the readings: clip it as a concurrent Spark job while the
+    # readings are ingested, so both branches share the cluster.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        cells_future = pool.submit(grid_branch)
+        stations = publish_stations(spark, root, o.path("stations"))
+        files.write_daily(daily_from_readings(tables.read_observations(spark, root), stations), o.path("daily"))
+        daily = files.read_daily(spark, o.path("daily"))
+        files.write_partitioned(monthly_rollup(daily), o.path("monthly"), "year")
+        monthly = spark.read.parquet(o.path("monthly")).select(*schemas.MONTHLY.fieldNames())
+        cells = cells_future.result()
 
-    cells = common.save(common.cells(spark, root).select(*schemas.CELLS.fieldNames()), o.path("cells"))
     normals = common.save(station_normals(monthly), o.path("station_normals"))
     models = common.save(fit_lines(normals, ["metric", "period"]), o.path("models"))
     common.report_fits(models, ["metric", "period"])
@@ -56,9 +63,8 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     summary = common.save(summarize_states(cells, models, tables.read_state_names(spark, root)), o.path("state_summary"))
     common.save(summarize_bands(cells, models), o.path("band_summary"))
     common.save(month_normals(monthly), o.path("month_normals"), partition_by="metric")
-    return wide_state_summary(summary).select(
-        "state_name", "metric", *[c for c in wide_state_summary(summary).columns if c.startswith("from_")]
-    )
+    wide = wide_state_summary(summary)
+    return wide.select("state_name", "metric", *[c for c in wide.columns if c.startswith("from_")])
 
 
 def climate_refresh(spark: SparkSession, root: str) -> DataFrame:

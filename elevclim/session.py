@@ -1,4 +1,4 @@
-"""Session helpers: shared scratch folders and size-checked broadcasts."""
+"""Session helpers: the shared checkpoint folder, job workspaces and lineage cuts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,22 +31,6 @@ def workspace(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check runs a bounded job (``limit(max_rows + 1).count()``), so it stops early on a
-    large input. Above the bound the frame is returned unchanged and Spark plans a shuffle
-    join, which adaptive execution may still turn into a broadcast at run time.
-
-    Joins whose small side has no bound by construction carry no hint at all: Spark's planner
-    broadcasts a side only below ``spark.sql.autoBroadcastJoinThreshold`` and adaptive
-    execution re-plans with the sizes measured at run time, falling back to a sort-merge join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and continue from the copy."""
     checkpoint_root(df.sparkSession)

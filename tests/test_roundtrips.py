@@ -51,3 +51,14 @@ def test_resume_finishes_an_interrupted_ingest(spark, sf001):
     assert _rows(result, daily.columns) == _rows(daily, daily.columns)
     again = ingest.resume_daily(spark, sf001, out)
     assert _rows(again, daily.columns) == _rows(daily, daily.columns)
+
+
+def test_headerless_reading_files_read_with_a_fixed_schema(spark, sf001):
+    from elevclim.sources import tables as t
+
+    obs = t.read_observations(spark, sf001).drop("loaded_at")
+    out = tempfile.mkdtemp(prefix="readings-csv-")
+    obs.write.mode("overwrite").option("header", False).csv(out)
+    back = files.read_observations_csv(spark, out)
+    assert back.columns == obs.columns
+    assert _rows(back, obs.columns) == _rows(obs, obs.columns)
