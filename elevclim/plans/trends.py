@@ -32,6 +32,19 @@ def station_warming_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def state_warming_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalogue state and metric: how many stations have a measured trend and the mean,
+    smallest and largest of their trends per decade, to compare measured change across states."""
+    rates = station_warming_rates(spark, root).filter(F.col("per_decade").isNotNull())
+    stations = common.stations(spark, root).select("id", "state")
+    return rates.join(stations, "id").groupBy("state", "metric").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.avg("per_decade").alias("mean_per_decade"),
+        F.min("per_decade").alias("min_per_decade"),
+        F.max("per_decade").alias("max_per_decade"),
+    )
+
+
 def state_seasonal_profile(spark: SparkSession, root: str) -> DataFrame:
     """Twelve months by five periods per catalogue state and metric: the mean of the month
     normals of the state's stations, each station counting once."""
@@ -73,6 +86,14 @@ SELECT id, metric, count(*) AS years, min(year) AS first_year, max(year) AS last
        CASE WHEN min(year) < max(year) THEN regr_r2(value, CAST(year AS DOUBLE)) END AS r2
 FROM long WHERE year BETWEEN 1919 AND 2018 GROUP BY id, metric"""
 
+STATE_WARMING_RATES_SQL = (
+    "SELECT s.state, r.metric, count(*) AS stations, avg(r.per_decade) AS mean_per_decade,"
+    " min(r.per_decade) AS min_per_decade, max(r.per_decade) AS max_per_decade"
+    " FROM (" + STATION_WARMING_RATES_SQL.replace("\nWITH", "WITH") + ") r"
+    " JOIN (" + with_views(CATALOGUE_VIEWS) + "SELECT id, state FROM stations) s ON s.id = r.id"
+    " WHERE r.per_decade IS NOT NULL GROUP BY s.state, r.metric"
+)
+
 STATE_SEASONAL_PROFILE_SQL = with_views(CATALOGUE_VIEWS, DAILY_VIEWS, MONTHLY_VIEWS) + wide(
     "(SELECT s.state, n.metric, n.period, n.month, avg(n.value) AS value"
     " FROM month_normals n JOIN stations s ON s.id = n.id GROUP BY s.state, n.metric, n.period, n.month)",
