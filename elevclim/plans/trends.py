@@ -89,7 +89,7 @@ FROM long WHERE year BETWEEN 1919 AND 2018 GROUP BY id, metric"""
 STATE_WARMING_RATES_SQL = (
     "SELECT s.state, r.metric, count(*) AS stations, avg(r.per_decade) AS mean_per_decade,"
     " min(r.per_decade) AS min_per_decade, max(r.per_decade) AS max_per_decade"
-    " FROM (" + STATION_WARMING_RATES_SQL.replace("\nWITH", "WITH") + ") r"
+    " FROM (" + STATION_WARMING_RATES_SQL + ") r"
     " JOIN (" + with_views(CATALOGUE_VIEWS) + "SELECT id, state FROM stations) s ON s.id = r.id"
     " WHERE r.per_decade IS NOT NULL GROUP BY s.state, r.metric"
 )
