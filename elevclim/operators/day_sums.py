@@ -66,7 +66,7 @@ class StationDaySums:
 
     def replace(self, sums: DataFrame) -> None:
         """Replace the whole table with ``sums`` (one folder per year)."""
-        sums.write.mode("overwrite").partitionBy("year").parquet(self.table)
+        sums.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(self.table)
 
     def merge(self, batch_sums: DataFrame, batch_id: int | str) -> None:
         staging = f"{self.root}/staging/batch_id={batch_id}"
@@ -81,7 +81,8 @@ class StationDaySums:
                 merged = batch_sums
                 if current is not None:
                     merged = current.filter(F.col("year").isin(years)).unionByName(batch_sums)
-                add_sums(merged).write.mode("overwrite").partitionBy("year").parquet(staging)
+                merged_sums = add_sums(merged).hint("rebalance", "year")
+                merged_sums.write.mode("overwrite").partitionBy("year").parquet(staging)
             finally:
                 batch_sums.unpersist()
         staged = self.spark.read.parquet(staging)

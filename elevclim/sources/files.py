@@ -42,10 +42,14 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     """Write ``df`` with one folder per value of ``partition_col``.
 
     In overwrite mode only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite); other folders stay as they were.
+    (dynamic partition overwrite); other folders stay as they were. The rows are first
+    rebalanced on ``partition_col``: adaptive execution then gives each write task one
+    partition value's slice of about the advisory partition size (splitting large values,
+    merging small ones), so the output has a few well-sized files per folder rather than one
+    file per task and value.
     """
     writer = (
-        df.write.mode(mode)
+        df.hint("rebalance", partition_col).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
     )
