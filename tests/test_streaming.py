@@ -89,3 +89,10 @@ def test_arrivals_and_monthly_cutoff_over_several_batches(spark, sf001):
     mcols = expected_m.columns
     _same(_rows(monthly, mcols), _rows(expected_m, mcols))
     assert spark.read.parquet(os.path.join(out, "too_late")).count() > 0
+    # Arriving in load-time order, each closed month is emitted once, already final.
+    closed = spark.read.parquet(os.path.join(out, "closed")).select(*mcols)
+    keys = [(r["id"], r["year"], r["month"]) for r in closed.collect()]
+    assert keys and len(keys) == len(set(keys))
+    final = {(r[0], r[1], r[2]): r for r in _rows(monthly, mcols)}
+    for row in _rows(closed, mcols):
+        _same([row], [final[(row[0], row[1], row[2])]])
