@@ -81,7 +81,3 @@ def report_fits(fitted: DataFrame, keys: list[str]) -> None:
         return
     for row in fitted.orderBy(*keys).collect():
         log.info("fit %s", row.asDict())
-
-
-def upper_code(col: str = "state") -> F.Column:
-    return F.upper(F.col(col))

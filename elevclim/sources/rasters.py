@@ -13,7 +13,7 @@ import io
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,34 +33,41 @@ def read_rasters(spark: SparkSession, folder: str, glob: str = "*.npz",
     ``source`` (file name), ``row_idx``, ``col0``, ``x0``, ``y``, ``dx`` and ``pixels``.
 
     ``decode`` turns a file's bytes into the dict of arrays described above; the default reads
-    the ``.npz`` layout. It runs on executors inside ``mapInPandas``, one file at a time.
+    the ``.npz`` layout. It runs on executors inside ``mapInArrow``, one file at a time.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
         .select(F.substring_index("path", "/", -1).alias("source"), "content")
     )
 
-    def decode_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Arrow arrays are built from NumPy directly, so NaN pixels stay NaN (a pandas round
+        # trip would turn NaN inside lists into nulls).
         for batch in batches:
-            for source, content in zip(batch["source"], batch["content"]):
+            sources = batch.column("source").to_pylist()
+            contents = batch.column("content").to_pylist()
+            for source, content in zip(sources, contents):
                 if decode is not None:
                     tile = decode(bytes(content))
                 else:
                     with np.load(io.BytesIO(bytes(content))) as archive:
                         tile = {k: archive[k] for k in archive.files}
-                grid = np.asarray(tile["pixels"], dtype=np.float64)
-                rows = np.arange(grid.shape[0])
+                grid = np.ascontiguousarray(np.asarray(tile["pixels"], dtype=np.float64))
+                n_rows, width = grid.shape
+                rows = np.arange(n_rows)
                 dx = float(tile["dx"])
-                yield pd.DataFrame(
-                    {
-                        "source": source,
-                        "row_idx": (int(tile["row0"]) + rows).astype("int32"),
-                        "col0": np.full(len(rows), int(tile["col0"]), dtype="int32"),
-                        "x0": np.full(len(rows), float(tile["x0"])),
-                        "y": float(tile["y0"]) + rows * dx,
-                        "dx": np.full(len(rows), dx),
-                        "pixels": list(grid),
-                    }
+                offsets = pa.array(np.arange(n_rows + 1, dtype=np.int32) * width, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([source] * n_rows, pa.string()),
+                        pa.array((int(tile["row0"]) + rows).astype(np.int32), pa.int32()),
+                        pa.array(np.full(n_rows, int(tile["col0"]), dtype=np.int32), pa.int32()),
+                        pa.array(np.full(n_rows, float(tile["x0"])), pa.float64()),
+                        pa.array(float(tile["y0"]) + rows * dx, pa.float64()),
+                        pa.array(np.full(n_rows, dx), pa.float64()),
+                        pa.ListArray.from_arrays(offsets, pa.array(grid.ravel(), pa.float64())),
+                    ],
+                    names=RASTER_STRIPS.fieldNames(),
                 )
 
-    return files.mapInPandas(decode_files, RASTER_STRIPS)
+    return files.mapInArrow(decode_files, RASTER_STRIPS)
