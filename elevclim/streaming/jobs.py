@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,8 +140,15 @@ def monthly_with_cutoff(spark: SparkSession, folder: str, stations: DataFrame, o
         current = sums.read()
         if seen is None or current is None:
             return
+        # Months that closed in (before, seen] lie in a few years: filter the year partitions
+        # first so each batch reads only those folders of the stored sums.
+        last_year = datetime.fromtimestamp(seen / 1e6, tz=timezone.utc).year
+        candidates = current.filter(F.col("year") <= last_year)
+        if before is not None:
+            first_year = datetime.fromtimestamp(before / 1e6, tz=timezone.utc).year - 1
+            candidates = candidates.filter(F.col("year") >= first_year)
         closes = month_close(F.make_date("year", "month", F.lit(1)))
-        newly = current.filter(closes <= F.lit(seen))
+        newly = candidates.filter(closes <= F.lit(seen))
         if before is not None:
             newly = newly.filter(closes > F.lit(before))
         monthly_rollup(sums_to_daily(newly)).write.mode("overwrite").parquet(f"{out}/closed/batch_id={batch_id}")
