@@ -144,11 +144,13 @@ def month_completeness(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_daily_percentiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+def approx_daily_percentiles(spark: SparkSession, root: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of each station's daily tmax per period.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a station with a very long
     record is summarized in partial aggregates before the shuffle; rank error <= 1/accuracy.
+    There is one sketch per station and period, so the default keeps them small (0.1% rank
+    error, ten times inside a 1% bound).
     """
     daily = common.daily(spark, root).filter(F.col("tmax").isNotNull())
     daily = with_period(daily)
