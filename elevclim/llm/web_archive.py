@@ -97,6 +97,11 @@ def stored_start(file: pa.NativeFile, member: Member) -> int:
     return member.header + 30 + name + extra
 
 
+def _one_word(url: str) -> str:
+    """An address without white space or control characters, which would end a field."""
+    return quote(url, safe="/:?#[]@!$&'()*+,;=%~")
+
+
 def _url_key(url: str) -> str:
     """An address with its host from right to left, as archive indexes sort them."""
     host, slash, path = re.sub(r"^\w+://", "", url).partition("/")
@@ -111,7 +116,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>",
         "WARC-Date": CAPTURED,
-        "WARC-Target-URI": quote(url or "", safe="/:?#[]@!$&'()*+,;=%~"),
+        "WARC-Target-URI": _one_word(url or ""),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block)),
@@ -157,7 +162,7 @@ class _Package:
         packed = packer.compress(record) + packer.flush()
         self._member.write(packed)
         place = {"url": url, "filename": RECORDS, "offset": self.size, "length": len(packed)}
-        self._index.append(f"{_url_key(url)} {re.sub('[^0-9]', '', CAPTURED)} {json.dumps(place)}")
+        self._index.append(f"{_url_key(_one_word(url))} {re.sub('[^0-9]', '', CAPTURED)} {json.dumps(place)}")
         self.size += len(packed)
         self.records += 1
 
