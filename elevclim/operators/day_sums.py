@@ -2,7 +2,8 @@
 
 Means cannot be merged, sums and counts can. A table of per-station-day sums and counts lets
 new readings be added to the days they touch, in any grouping and order, and still give the
-exact daily means; micro-batches and late-reading merges both use it.
+exact daily means; micro-batches and late-reading merges both use it. Sums are kept by station
+code for every station, so that they stay right when the catalogue grows and ids change.
 """
 
 from __future__ import annotations
@@ -15,17 +16,17 @@ from elevclim.settings import ELEMENT_OF_METRIC, METRIC_DIVISOR, METRICS
 from elevclim.sources import schemas
 from elevclim.sources.files import path_exists
 
-DAY_KEY = ["id", "date", "elevation", "year", "month"]
+DAY_KEY = ["station_name", "date", "year", "month"]
 
 
-def day_sums(joined: DataFrame) -> DataFrame:
+def day_sums(dated: DataFrame) -> DataFrame:
     """Per station-day: the sum and count of each metric's non-null readings. Sums merge by
     addition, so batches can be combined in any grouping and still give the exact means."""
     aggs = []
     for m in METRICS:
         value = F.when(F.col("data_type") == ELEMENT_OF_METRIC[m], F.col("data"))
         aggs += [F.sum(value).alias(f"s_{m}"), F.count(value).alias(f"n_{m}")]
-    sums = joined.groupBy("id", F.col("day").alias("date"), "elevation").agg(*aggs)
+    sums = dated.groupBy("station_name", F.col("day").alias("date")).agg(*aggs)
     return sums.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
 
 
@@ -36,13 +37,14 @@ def add_sums(frames: DataFrame) -> DataFrame:
     return frames.groupBy(*DAY_KEY).agg(*aggs)
 
 
-def sums_to_daily(sums: DataFrame) -> DataFrame:
-    """Daily rows from station-day sums: each metric's mean, scaled, NULL without readings."""
+def sums_to_daily(sums: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily rows of the stations from station-day sums: each metric's mean, scaled, NULL without
+    readings."""
     metrics = [
         (F.col(f"s_{m}") / F.when(F.col(f"n_{m}") > 0, F.col(f"n_{m}")) / METRIC_DIVISOR[m]).alias(m)
         for m in METRICS
     ]
-    return sums.select("id", "date", "elevation", *metrics, F.col("year").cast("int"), F.col("month").cast("int"))
+    return attach_stations(sums, stations).select("id", "date", "elevation", *metrics, F.col("year").cast("int"), F.col("month").cast("int"))
 
 
 class StationDaySums:
@@ -93,14 +95,14 @@ class StationDaySums:
             .parquet(self.table)
         )
 
-    def daily(self) -> DataFrame:
+    def daily(self, stations: DataFrame) -> DataFrame:
         current = self.read()
         if current is None:
             return self.spark.createDataFrame([], schemas.DAILY)
-        return sums_to_daily(current)
+        return sums_to_daily(current, stations)
 
 
-def readings_to_sums(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Station-day sums of the readings of kept stations on real days."""
+def readings_to_sums(readings: DataFrame) -> DataFrame:
+    """Station-day sums of the readings on real days."""
     dated = with_day(readings.select("station_name", "date", "data_type", "data")).filter(F.col("day").isNotNull())
-    return day_sums(attach_stations(dated, stations))
+    return day_sums(dated)

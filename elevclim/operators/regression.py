@@ -162,12 +162,12 @@ def fit_planes(points: DataFrame, groups: Sequence[str], predictors: Sequence[st
 
 
 def trimmed_fits(points: DataFrame, groups: Sequence[str], key: str = "id", x: str = "elevation",
-                 y: str = "value", threshold: float = 3.0, max_rounds: int = 100) -> DataFrame:
+                 y: str = "value", threshold: float = 3.0) -> DataFrame:
     """Refit each group's line, dropping points whose absolute residual exceeds
     ``threshold`` times the root mean squared residual, until a round drops nothing or the
     spread is 0.
 
-    Returns the last fit of each group with ``n`` (points kept), ``dropped`` and ``rounds``.
+    Every round drops a point or ends a group, so the rounds always stop. Returns the last fit of each group with ``n`` (points kept), ``dropped`` and ``rounds``.
     Each round is one aggregate and one join; the working set is checkpointed every round so
     the plan does not grow with the number of rounds.
     """
@@ -190,9 +190,9 @@ def trimmed_fits(points: DataFrame, groups: Sequence[str], key: str = "id", x: s
         state = cut_lineage(
             fits.join(per_group, groups).withColumn("rounds", F.lit(rounds))
         )
-        done_now = state.filter((F.col("_dropped_now") == 0) | (F.lit(rounds) >= max_rounds))
+        done_now = state.filter(F.col("_dropped_now") == 0)
         finished = done_now if finished is None else finished.unionByName(done_now)
-        still = state.filter((F.col("_dropped_now") > 0) & (F.lit(rounds) < max_rounds)).select(*groups)
+        still = state.filter(F.col("_dropped_now") > 0).select(*groups)
         if still.count() == 0:
             break
         active = cut_lineage(

@@ -31,9 +31,9 @@ def publish_stations(spark: SparkSession, root: str, out: str, url: str | None =
     """Build the station table, check its rules, replace the table at ``out`` and the report of
     rejected catalogue lines beside it (``<out>_rejected``), and, given a JDBC ``url``, replace
     the database station table with declared column types. Returns the table."""
-    stations = common.stations(spark, root)
-    stored = common.save(stations, out)
-    assert_constraints(stored, **STATION_RULES)
+    checked = common.save_in_workspace(common.stations(spark, root), "checked-stations")
+    assert_constraints(checked, **STATION_RULES)
+    stored = common.save(checked, out)
     common.save(catalogue_rejections(tables.read_station_lines(spark, root)), out.rstrip("/") + "_rejected")
     if url:
         jdbc.replace_table(stored, url, table, properties, column_types=STATION_COLUMN_TYPES)

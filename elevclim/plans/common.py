@@ -60,9 +60,8 @@ def state_names(spark: SparkSession, root: str) -> DataFrame:
 def save(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Replace the table at ``path`` with ``df`` and continue from the stored copy."""
     if partition_by:
-        # Rebalance on the folder column so each write task fills one folder (see
-        # files.write_partitioned).
-        writer = df.hint("rebalance", partition_by).write.mode("overwrite").format(fmt).partitionBy(partition_by)
+        # For columns of few values: each task writes one file for each, without a shuffle.
+        writer = df.write.mode("overwrite").format(fmt).partitionBy(partition_by)
     else:
         writer = df.write.mode("overwrite").format(fmt)
     writer.save(path)

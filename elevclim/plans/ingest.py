@@ -3,8 +3,7 @@ yearly unit of work, restarts, CSV round trips and the cleaned variant."""
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,86 +26,95 @@ def quarantine_bad_dates(readings: DataFrame, out: str) -> None:
     bad.write.mode("overwrite").parquet(out)
 
 
-def write_daily_years(spark: SparkSession, root: str, out: str, years: list[int] | None = None,
-                      fmt: str = "parquet", quarantine: bool = True) -> None:
-    """Ingest readings into ``out``, one folder per year, and set readings with invalid dates
-    aside in ``<out>_bad_dates``. With ``years`` only those years are read and replaced;
-    other years' folders stay as they were (and no quarantine is written)."""
-    obs = tables.read_observations(spark, root)
-    if quarantine and years is None:
-        quarantine_bad_dates(obs, out.rstrip("/") + "_bad_dates")
-    if years is not None:
-        # A prefix test on the raw column is pushed to the Parquet scan as StringStartsWith.
-        obs = obs.filter(reduce(operator.or_, [F.col("date").startswith(f"{y:04d}") for y in years]))
-    daily = daily_from_readings(obs, common.stations(spark, root))
-    if years is not None:
-        daily = daily.filter(F.col("year").isin(years))
-    files.write_daily(daily, out, fmt=fmt)
+def write_daily_years(readings: DataFrame, stations: DataFrame, out: str) -> None:
+    """Ingest all ``readings`` into ``out``, one folder per year, in place of any earlier table.
+
+    Readings with invalid dates are set aside in ``<out>_bad_dates``. The years are recorded as
+    complete beside ``out``.
+    """
+    spark = readings.sparkSession
+    quarantine_bad_dates(readings, out.rstrip("/") + "_bad_dates")
+    files.write_daily(daily_from_readings(readings, stations), out, whole=True)
+    mark_years_done(spark, out, [int(y) for y in files.partition_values(spark, out, "year")], mode="overwrite")
+
+
+def readings_of_years(readings: DataFrame, first: int, last: int) -> DataFrame:
+    """Readings whose date text begins with one of these years; the Parquet scan skips the others."""
+    return readings.filter((F.col("date") >= f"{first:04d}") & (F.col("date") < f"{last + 1:04d}"))
 
 
 def ingest_daily(spark: SparkSession, root: str) -> DataFrame:
     """Raw readings of all years to one row per kept station and real day (tmax, tmin in
     degrees C, prcp in tenths of a mm), written in one folder per year and read back."""
     out = workspace(spark, "daily")
-    write_daily_years(spark, root, out)
+    write_daily_years(tables.read_observations(spark, root), common.stations(spark, root), out)
+    return files.read_daily(spark, out)
+
+
+def ingest_archive(spark: SparkSession, paths: str | list[str], stations: DataFrame, out: str) -> DataFrame:
+    """Ingest an archive of headerless yearly text files into the daily table at ``out``, in place
+    of any earlier table, and read it back."""
+    write_daily_years(files.read_observations_csv(spark, paths), stations, out)
     return files.read_daily(spark, out)
 
 
 def ingest_year(spark: SparkSession, root: str, year: int = 2018, out: str | None = None) -> DataFrame:
-    """Ingest one year into its folder of the daily table at ``out``, replacing only that
-    year, and return the year's folder read back."""
-    if out is None:
-        out = workspace(spark, "daily")
-        write_daily_years(spark, root, out)
-    write_daily_years(spark, root, out, years=[year])
+    """Ingest one year into its folder of the daily table at ``out`` and return the folder read back.
+
+    The folder is replaced whole, also when the year has no readings; other years stay as they are.
+    """
+    out = out or workspace(spark, "daily")
+    readings = readings_of_years(tables.read_observations(spark, root), year, year)
+    daily = daily_from_readings(readings, common.stations(spark, root)).filter(F.col("year") == year)
+    daily.drop("year").write.mode("overwrite").parquet(f"{out}/year={year}")
     return files.read_daily(spark, out).filter(F.col("year") == year)
 
 
 def _done_years(spark: SparkSession, manifest: str) -> set[int]:
-    try:
-        return {r["year"] for r in spark.read.parquet(manifest).select("year").distinct().collect()}
-    except Exception as exc:  # a missing manifest means nothing is finished yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
+    """The years recorded in ``manifest``; none if it is missing."""
+    if not files.path_exists(spark, manifest):
+        return set()
+    return {r["year"] for r in spark.read.parquet(manifest).select("year").distinct().collect()}
 
 
-def resume_daily(spark: SparkSession, root: str, out: str) -> DataFrame:
+def resume_daily(spark: SparkSession, root: str, out: str, years_at_once: int = 20) -> DataFrame:
     """Finish an interrupted ingestion into ``out`` so that it equals one complete run.
 
-    Years listed in the manifest beside ``out`` are complete and left untouched. Every other
-    year is written in one job with dynamic partition overwrite, which discards a partly
-    written year folder and writes missing ones; the job commits its folders only when it
-    succeeds, so the year folders present afterwards are recorded in the manifest (a file
-    listing, no second pass over the data). Running again on a complete output writes nothing.
+    Years recorded beside ``out`` are complete and left untouched. The others are written in groups
+    of ``years_at_once`` calendar years, each recorded when it is written, so that another stop loses
+    one group at most. Dynamic partition overwrite discards partly written year folders. Running
+    again on a complete output writes nothing.
     """
-    manifest = out.rstrip("/") + MANIFEST_SUFFIX
-    done = _done_years(spark, manifest)
-    daily = daily_from_readings(tables.read_observations(spark, root), common.stations(spark, root))
-    todo = daily.filter(~F.col("year").isin(sorted(done))) if done else daily
-    files.write_daily(todo, out)
-    written = {int(v) for v in files.partition_values(spark, out, "year")} - done
-    if written:
-        mark_years_done(spark, out, sorted(written))
+    readings = tables.read_observations(spark, root)
+    day = parse_day(F.col("date"))
+    present = {r[0] for r in readings.select(F.year(day)).distinct().collect() if r[0] is not None}
+    todo = sorted(present - _done_years(spark, out.rstrip("/") + MANIFEST_SUFFIX))
+    stations = common.stations(spark, root)
+    for _, group in groupby(todo, lambda year: year // years_at_once):
+        years = list(group)
+        daily = daily_from_readings(readings_of_years(readings, years[0], years[-1]), stations)
+        files.write_daily(daily.filter(F.col("year").isin(years)), out)
+        mark_years_done(spark, out, years)
     return files.read_daily(spark, out)
 
 
-def mark_years_done(spark: SparkSession, out: str, years: list[int]) -> None:
+def mark_years_done(spark: SparkSession, out: str, years: list[int], mode: str = "append") -> None:
     """Record ``years`` of the daily folder ``out`` as complete."""
     manifest = out.rstrip("/") + MANIFEST_SUFFIX
-    spark.createDataFrame([(y,) for y in sorted(years)], "year int").write.mode("append").parquet(manifest)
+    spark.createDataFrame([(y,) for y in sorted(years)], "year int").coalesce(1).write.mode(mode).parquet(manifest)
 
 
 def daily_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the daily table as headerless CSV, one folder per year with all eight columns,
     replace one year in place, and read every year back with the fixed schema."""
     out = workspace(spark, "daily-csv")
-    daily = common.daily(spark, root)
-    files.write_daily(daily, out, fmt="csv")
+    files.write_daily(common.daily(spark, root), out, fmt="csv")
     written = files.partition_values(spark, out, files.YEAR_FOLDER)
     if written:
         last = max(int(v) for v in written)
-        files.write_daily(daily.filter(F.col("year") == last), out, fmt="csv")
+        readings = readings_of_years(tables.read_observations(spark, root), last, last)
+        again = daily_from_readings(readings, common.stations(spark, root))
+        files.write_daily(again.filter(F.col("year") == last), out, fmt="csv")
     return files.read_daily(spark, out, fmt="csv")
 
 

@@ -28,7 +28,7 @@ def elevation_models(spark: SparkSession, root: str) -> DataFrame:
 
 def station_residuals(spark: SparkSession, root: str) -> DataFrame:
     """Each station normal beside its national line's prediction and the residual."""
-    normals = common.station_normals(spark, root)
+    normals = common.save_in_workspace(common.station_normals(spark, root), "station-normals")
     scored = with_prediction(normals, fit_lines(normals, MODEL_KEY), MODEL_KEY)
     return scored.select(
         "metric", "period", "id", "elevation", "value", "predicted",
@@ -38,7 +38,8 @@ def station_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 def loo_station_errors(spark: SparkSession, root: str) -> DataFrame:
     """Leave-one-out error of the elevation line at every station normal."""
-    errors = leave_one_out_errors(common.station_normals(spark, root), MODEL_KEY)
+    normals = common.save_in_workspace(common.station_normals(spark, root), "station-normals")
+    errors = leave_one_out_errors(normals, MODEL_KEY)
     return errors.select("metric", "period", "id", "loo_error")
 
 
@@ -67,7 +68,8 @@ def multi_factor_models(spark: SparkSession, root: str) -> DataFrame:
 def trimmed_elevation_models(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
     """The national line refitted round after round without stations whose residual exceeds
     ``threshold`` root-mean-square residuals, until no station is dropped."""
-    return trimmed_fits(common.station_normals(spark, root), MODEL_KEY, threshold=threshold)
+    normals = common.save_in_workspace(common.station_normals(spark, root), "station-normals")
+    return trimmed_fits(normals, MODEL_KEY, threshold=threshold)
 
 
 def monthly_elevation_models(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from elevclim.operators.normals import annual_means, metrics_to_long, with_period
 from elevclim.operators.day_sums import StationDaySums, readings_to_sums, sums_to_daily
-from elevclim.operators.readings import monthly_rollup
+from elevclim.operators.readings import attach_stations, monthly_rollup
 from elevclim.plans import common
 from elevclim.session import cut_lineage, workspace
 from elevclim.settings import METRICS
@@ -26,8 +24,8 @@ def publish_monthly(spark: SparkSession, daily_path: str, out: str, url: str | N
     """Roll the daily folder at ``daily_path`` up to months, replace the folder ``out`` (one
     subfolder per year) and, given a JDBC ``url``, drop and recreate the database table."""
     monthly = monthly_rollup(files.read_daily(spark, daily_path))
-    files.write_partitioned(monthly, out, "year")
-    stored = spark.read.parquet(out).select(*schemas.MONTHLY.fieldNames())
+    files.write_partitioned(monthly, out, "year", whole=True)
+    stored = files.read_monthly(spark, out)
     if url:
         jdbc.replace_table(stored, url, table, properties)
     return stored
@@ -54,7 +52,7 @@ def jdbc_monthly_roundtrip(spark: SparkSession, root: str, url: str, table: str
 
 
 def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings: DataFrame, sums_path: str,
-                        daily_path: str, monthly_path: str, merge_id: str | None = None) -> DataFrame:
+                        daily_path: str, monthly_path: str, merge_id: str) -> DataFrame:
     """Merge ``new_readings`` into stored daily and monthly folders (year-partitioned) and the
     station-day sums kept at ``sums_path``.
 
@@ -62,21 +60,21 @@ def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings:
     new readings and the touched years are read, never the archive of earlier readings. Only
     station-days touched by a new reading get new daily rows and only the station-months
     holding them are rolled up again; every other row of a touched year is kept as stored.
-    Folders are replaced year by year through staging copies. Pass a stable ``merge_id`` to
-    make a retried merge safe: a merge whose staging is complete is replayed, not added again.
+    Folders are replaced year by year through staging copies. ``merge_id`` names this set of new
+    readings in a folder name: a retried merge whose staging is complete is replayed, not added again.
     Returns the monthly table.
     """
     sums = StationDaySums(spark, sums_path)
-    batch = cut_lineage(readings_to_sums(new_readings, stations))
-    touched = batch.select("id", "date", "year", "month")
+    batch = cut_lineage(readings_to_sums(new_readings))
+    touched = attach_stations(batch, stations).select("id", "date", "year", "month")
     years = [r["year"] for r in touched.select("year").distinct().collect()]
     if not years:
         return spark.read.parquet(monthly_path).select(*schemas.MONTHLY.fieldNames())
-    sums.merge(batch, merge_id or uuid.uuid4().hex)
+    sums.merge(batch, merge_id)
 
     touched_days = touched.select("id", "date")
     current = sums.read().filter(F.col("year").isin(years))
-    recomputed = sums_to_daily(current.join(touched_days, ["id", "date"], "left_semi"))
+    recomputed = sums_to_daily(current, stations).join(touched_days, ["id", "date"], "left_semi")
     old_daily = files.read_daily(spark, daily_path).filter(F.col("year").isin(years))
     new_daily = old_daily.join(touched_days, ["id", "date"], "left_anti").unionByName(recomputed)
     staging = workspace(spark, "daily-merge")
@@ -94,11 +92,10 @@ def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings:
     return spark.read.parquet(monthly_path).select(*schemas.MONTHLY.fieldNames())
 
 
-def utc_instant(text: str) -> F.Column:
-    """The instant ``yyyy-MM-dd HH:mm:ss`` in UTC as a timestamp literal, whatever the session zone."""
+def cutoff_micros(text: str) -> int:
+    """The instant ``yyyy-MM-dd HH:mm:ss`` in UTC as microseconds."""
     moment = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
-    micros = int(moment.timestamp()) * 1_000_000
-    return F.timestamp_micros(F.lit(micros))
+    return int(moment.timestamp()) * 1_000_000
 
 
 def merge_late_observations(spark: SparkSession, root: str, cutoff: str = "2010-01-01 00:00:00") -> DataFrame:
@@ -107,16 +104,16 @@ def merge_late_observations(spark: SparkSession, root: str, cutoff: str = "2010-
     a full rebuild from all readings."""
     obs = tables.read_observations(spark, root)
     stations = common.stations(spark, root)
-    cut = utc_instant(cutoff)
+    cut = F.timestamp_micros(F.lit(cutoff_micros(cutoff)))
     early = obs.filter(F.col("loaded_at") < cut)
     late = obs.filter(F.col("loaded_at") >= cut)
     daily_path = workspace(spark, "daily")
     monthly_path = workspace(spark, "monthly")
     sums_path = workspace(spark, "day-sums")
-    StationDaySums(spark, sums_path).replace(readings_to_sums(early, stations))
-    files.write_daily(sums_to_daily(spark.read.parquet(f"{sums_path}/sums")), daily_path)
+    StationDaySums(spark, sums_path).replace(readings_to_sums(early))
+    files.write_daily(sums_to_daily(spark.read.parquet(f"{sums_path}/sums"), stations), daily_path)
     files.write_partitioned(monthly_rollup(files.read_daily(spark, daily_path)), monthly_path, "year")
-    return merge_late_readings(spark, stations, late, sums_path, daily_path, monthly_path, merge_id=cutoff)
+    return merge_late_readings(spark, stations, late, sums_path, daily_path, monthly_path, f"from-{cutoff_micros(cutoff)}")
 
 
 def station_annual_means(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from elevclim.operators.normals import month_normals, station_normals
-from elevclim.operators.readings import daily_from_readings, monthly_rollup
+from elevclim.operators.readings import monthly_rollup
 from elevclim.operators.regression import fit_lines
 from elevclim.operators.surfaces import summarize_bands, summarize_states
-from elevclim.plans import common
+from elevclim.plans import common, ingest
 from elevclim.plans.catalogue import publish_stations
 from elevclim.plans.surfaces import wide_state_summary
 from elevclim.session import workspace
@@ -43,17 +43,20 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     o = RefreshOutputs(out)
 
     def grid_branch() -> DataFrame:
-        return common.save(common.cells(spark, root).select(*schemas.CELLS.fieldNames()), o.path("cells"))
+        cells = common.save(common.cells(spark, root).select(*schemas.CELLS.fieldNames()), o.path("cells"))
+        files.write_cells_text(cells, o.path("cells_text"))
+        return cells
 
     # The grid does not depend on the readings: clip it as a concurrent Spark job while the
     # readings are ingested, so both branches share the cluster.
     with ThreadPoolExecutor(max_workers=1) as pool:
         cells_future = pool.submit(grid_branch)
         stations = publish_stations(spark, root, o.path("stations"))
-        files.write_daily(daily_from_readings(tables.read_observations(spark, root), stations), o.path("daily"))
+        readings = tables.read_observations(spark, root)
+        ingest.write_daily_years(readings, stations, o.path("daily"))
         daily = files.read_daily(spark, o.path("daily"))
-        files.write_partitioned(monthly_rollup(daily), o.path("monthly"), "year")
-        monthly = spark.read.parquet(o.path("monthly")).select(*schemas.MONTHLY.fieldNames())
+        files.write_partitioned(monthly_rollup(daily), o.path("monthly"), "year", whole=True)
+        monthly = files.read_monthly(spark, o.path("monthly"))
         cells = cells_future.result()
 
     normals = common.save(station_normals(monthly), o.path("station_normals"))

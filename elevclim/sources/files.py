@@ -38,19 +38,20 @@ def read_observations_csv(spark: SparkSession, paths: str | list[str]) -> DataFr
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",
-                      mode: str = "overwrite") -> None:
+                      whole: bool = False) -> None:
     """Write ``df`` with one folder per value of ``partition_col``.
 
-    In overwrite mode only the partitions present in ``df`` are replaced
-    (dynamic partition overwrite); other folders stay as they were. The rows are first
+    Only the partitions present in ``df`` are replaced (dynamic partition overwrite); other
+    folders stay as they were. With ``whole`` the entire table is replaced, so that values which
+    have left the data leave the table too. The rows are first
     rebalanced on ``partition_col``: adaptive execution then gives each write task one
     partition value's slice of about the advisory partition size (splitting large values,
     merging small ones), so the output has a few well-sized files per folder rather than one
     file per task and value.
     """
     writer = (
-        df.hint("rebalance", partition_col).write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition_col)
     )
     if fmt == "csv":
@@ -59,17 +60,17 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
         writer.format(fmt).save(path)
 
 
-def write_daily(daily: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Daily table in one folder per year.
+def write_daily(daily: DataFrame, path: str, fmt: str = "parquet", whole: bool = False) -> None:
+    """Daily table in one folder per year; see :func:`write_partitioned` for ``whole``.
 
     Parquet moves ``year`` into the folder name (``year=1938``). CSV keeps all eight columns
     in the file, as the yearly text layout does, and names the folder ``yr=1938``.
     """
     if fmt == "csv":
         out = daily.select(*schemas.DAILY.fieldNames()).withColumn(YEAR_FOLDER, F.col("year"))
-        write_partitioned(out, path, YEAR_FOLDER, fmt="csv", mode=mode)
+        write_partitioned(out, path, YEAR_FOLDER, fmt="csv", whole=whole)
     else:
-        write_partitioned(daily, path, "year", fmt=fmt, mode=mode)
+        write_partitioned(daily, path, "year", fmt=fmt, whole=whole)
 
 
 def read_daily(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -79,8 +80,19 @@ def read_daily(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
             spark.read.option("recursiveFileLookup", "true")
             .csv(path, schema=schemas.DAILY, header=False)
         )
-    df = spark.read.format(fmt).load(path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.DAILY.fields])
+    return spark.read.schema(schemas.DAILY).format(fmt).load(path).select(*schemas.DAILY.fieldNames())
+
+
+def read_monthly(spark: SparkSession, path: str) -> DataFrame:
+    """All years of a monthly folder with its fixed schema."""
+    return spark.read.schema(schemas.MONTHLY).parquet(path).select(*schemas.MONTHLY.fieldNames())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
 def write_cells_text(cells: DataFrame, path: str, mode: str = "overwrite") -> None:

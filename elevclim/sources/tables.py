@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from elevclim.sources import schemas
+
 OBSERVATIONS = "observations"
 STATION_LINES = "station_lines"
 RASTER_STRIPS = "raster_strips"
@@ -23,7 +25,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_observations(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, OBSERVATIONS)
+    return spark.read.schema(schemas.OBSERVATIONS).parquet(table_path(root, OBSERVATIONS))
 
 
 def read_station_lines(spark: SparkSession, root: str) -> DataFrame:

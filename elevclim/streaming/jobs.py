@@ -16,7 +16,7 @@ from elevclim.streaming.state import StationDaySums, day_sums, path_exists, read
 from elevclim.plans.sql_common import CATALOGUE_VIEWS, DAILY_VIEWS, READING_VIEWS, with_views
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str, timeout_s: int | None = None) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop. Progress is kept in
     ``checkpoint``, so a restart resumes after the last committed batch."""
     query = (
@@ -25,9 +25,7 @@ def run_to_end(stream: DataFrame, handler, checkpoint: str, timeout_s: int | Non
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    query.awaitTermination()
 
 
 def arrival_day(col: str = "loaded_at") -> F.Column:
@@ -85,7 +83,7 @@ def upsert_daily(spark: SparkSession, folder: str, stations: DataFrame, out: str
                  files_per_batch: int | None = None) -> DataFrame:
     """Keep a daily table current from the readings of ``folder`` arriving as a stream.
 
-    Each batch's readings of kept stations and real days become station-day sums that are
+    Each batch's readings on real days become station-day sums that are
     upserted into the stored sums, so late readings and corrections update their day however
     late they come. Returns the daily table after everything available was processed.
     """
@@ -93,10 +91,10 @@ def upsert_daily(spark: SparkSession, folder: str, stations: DataFrame, out: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", parse_day(F.col("date"))).filter(F.col("day").isNotNull())
-        sums.merge(day_sums(attach_stations(dated, stations)), batch_id)
+        sums.merge(day_sums(dated), batch_id)
 
     run_to_end(reading_stream(spark, folder, files_per_batch=files_per_batch), handle, f"{out}/_checkpoint")
-    return sums.daily().select(*schemas.DAILY.fieldNames())
+    return sums.daily(stations).select(*schemas.DAILY.fieldNames())
 
 
 def stream_daily_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +114,9 @@ def monthly_with_cutoff(spark: SparkSession, folder: str, stations: DataFrame, o
 
     A reading counts only when it arrives before its month closes; later readings are
     written to ``<out>/too_late`` and change nothing. After each batch, months that closed
-    before the latest arrival seen so far are emitted once to ``<out>/closed``. Returns the
-    monthly rows of all counting readings once everything available was processed.
+    before the latest arrival seen so far are emitted to ``<out>/closed``: those that have closed
+    since the batch before, and those that this batch adds readings to. The last emission of a
+    month holds (see :func:`closed_months`). Returns the monthly rows of all counting readings once everything available was processed.
     """
     sums = StationDaySums(spark, out)
 
@@ -128,7 +127,8 @@ def monthly_with_cutoff(spark: SparkSession, folder: str, stations: DataFrame, o
         kept.filter(~in_time).drop("day", "id", "elevation").write.mode("overwrite").parquet(
             f"{out}/too_late/batch_id={batch_id}"
         )
-        sums.merge(day_sums(kept.filter(in_time)), batch_id)
+        added = day_sums(dated.filter(in_time))
+        sums.merge(added, batch_id)
         latest = batch.agg(F.max(F.unix_micros("loaded_at")).alias("m")).first()["m"]
         marks = f"{out}/progress"
         spark.createDataFrame([(batch_id, latest)], "batch_id long, latest long").write.mode("overwrite").parquet(
@@ -140,21 +140,30 @@ def monthly_with_cutoff(spark: SparkSession, folder: str, stations: DataFrame, o
         current = sums.read()
         if seen is None or current is None:
             return
-        # Months that closed in (before, seen] lie in a few years: filter the year partitions
-        # first so each batch reads only those folders of the stored sums.
-        last_year = datetime.fromtimestamp(seen / 1e6, tz=timezone.utc).year
-        candidates = current.filter(F.col("year") <= last_year)
-        if before is not None:
-            first_year = datetime.fromtimestamp(before / 1e6, tz=timezone.utc).year - 1
-            candidates = candidates.filter(F.col("year") >= first_year)
+        touched = added.select("station_name", "year", "month").distinct().withColumn("touched", F.lit(True))
         closes = month_close(F.make_date("year", "month", F.lit(1)))
-        newly = candidates.filter(closes <= F.lit(seen))
-        if before is not None:
-            newly = newly.filter(closes > F.lit(before))
-        monthly_rollup(sums_to_daily(newly)).write.mode("overwrite").parquet(f"{out}/closed/batch_id={batch_id}")
+        # Read only the year folders in which months can have closed or changed.
+        last_year = datetime.fromtimestamp(seen / 1e6, tz=timezone.utc).year
+        first_year = datetime.fromtimestamp(before / 1e6, tz=timezone.utc).year - 1 if before is not None else 0
+        changed = [r["year"] for r in touched.select("year").distinct().collect()]
+        years = F.col("year").between(first_year, last_year) | F.col("year").isin(changed)
+        newly = closes > F.lit(before) if before is not None else F.lit(True)
+        closed = (
+            current.filter(years & (closes <= F.lit(seen)))
+            .join(touched, ["station_name", "year", "month"], "left")
+            .filter(newly | F.col("touched"))
+        )
+        monthly_rollup(sums_to_daily(closed, stations)).write.mode("overwrite").parquet(f"{out}/closed/batch_id={batch_id}")
 
     run_to_end(reading_stream(spark, folder, files_per_batch=files_per_batch), handle, f"{out}/_checkpoint")
-    return monthly_rollup(sums.daily()).select(*schemas.MONTHLY.fieldNames())
+    return monthly_rollup(sums.daily(stations)).select(*schemas.MONTHLY.fieldNames())
+
+
+def closed_months(spark: SparkSession, out: str) -> DataFrame:
+    """The months that :func:`monthly_with_cutoff` has closed, each as last emitted."""
+    emitted = spark.read.parquet(f"{out}/closed")
+    last = F.max_by(F.struct(*schemas.MONTHLY.fieldNames()), "batch_id").alias("last")
+    return emitted.groupBy("id", "year", "month").agg(last).select("last.*")
 
 
 def stream_monthly_cutoff(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from elevclim.plans import common, grid, ingest
-from elevclim.sources import files
+from elevclim.sources import files, tables
 from tests.compare import _norm
 
 
@@ -27,7 +27,7 @@ def test_cell_text_round_trip_is_exact(spark, sf001):
 
 def test_replacing_one_year_leaves_the_others(spark, sf001):
     out = tempfile.mkdtemp(prefix="daily-")
-    ingest.write_daily_years(spark, sf001, out)
+    ingest.write_daily_years(tables.read_observations(spark, sf001), common.stations(spark, sf001), out)
     before = files.read_daily(spark, out)
     years = [r["year"] for r in before.select("year").distinct().orderBy("year").collect()]
     target = years[len(years) // 2]

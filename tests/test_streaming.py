@@ -10,21 +10,22 @@ from elevclim.functions.calendar import parse_day
 from elevclim.operators.readings import daily_from_readings, monthly_rollup
 from elevclim.plans import common
 from elevclim.sources import tables
-from elevclim.streaming.jobs import count_arrivals, monthly_with_cutoff, upsert_daily
+from elevclim.streaming.jobs import closed_months, count_arrivals, monthly_with_cutoff, upsert_daily
 from elevclim.streaming.state import StationDaySums, day_sums
 from tests.compare import _norm
 
 
-def _split_readings(root: str, parts: int, write_first: int | None = None):
-    """Copy the readings into ``parts`` files ordered by load time, as they would arrive.
+def _split_readings(root: str, parts: int, write_first: int | None = None, order: str = "loaded_at"):
+    """Copy the readings into a table of ``parts`` files, by default ordered by load time.
     Only the first ``write_first`` files are written now; the returned function writes the rest."""
-    table = pq.read_table(os.path.join(root, "observations.parquet")).sort_by("loaded_at")
+    table = pq.read_table(os.path.join(root, "observations.parquet")).sort_by(order)
     folder = tempfile.mkdtemp(prefix="arrivals-")
+    os.mkdir(os.path.join(folder, "observations.parquet"))
     step = -(-table.num_rows // parts)
 
     def write(indices):
         for i in indices:
-            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"observations_{i:03d}.parquet"))
+            pq.write_table(table.slice(i * step, step), os.path.join(folder, "observations.parquet", f"part-{i:03d}.parquet"))
 
     first = parts if write_first is None else write_first
     write(range(first))
@@ -60,12 +61,12 @@ def test_daily_upsert_survives_a_restart(spark, sf001):
 def test_replayed_batch_is_not_counted_twice(spark, sf001):
     stations = common.stations(spark, sf001)
     obs = tables.read_observations(spark, sf001).withColumn("day", parse_day(F.col("date")))
-    batch = day_sums(obs.filter(F.col("day").isNotNull()).join(stations.select("station_name", "id", "elevation"), "station_name"))
+    batch = day_sums(obs.filter(F.col("day").isNotNull()))
     sums = StationDaySums(spark, tempfile.mkdtemp(prefix="sums-"))
     sums.merge(batch, 0)
-    once = _rows(sums.daily(), ["id", "date", "tmax", "tmin", "prcp"])
+    once = _rows(sums.daily(stations), ["id", "date", "tmax", "tmin", "prcp"])
     sums.merge(batch, 0)
-    assert _rows(sums.daily(), ["id", "date", "tmax", "tmin", "prcp"]) == once
+    assert _rows(sums.daily(stations), ["id", "date", "tmax", "tmin", "prcp"]) == once
 
 
 def test_arrivals_and_monthly_cutoff_over_several_batches(spark, sf001):
@@ -89,10 +90,34 @@ def test_arrivals_and_monthly_cutoff_over_several_batches(spark, sf001):
     mcols = expected_m.columns
     _same(_rows(monthly, mcols), _rows(expected_m, mcols))
     assert spark.read.parquet(os.path.join(out, "too_late")).count() > 0
-    # Arriving in load-time order, each closed month is emitted once, already final.
-    closed = spark.read.parquet(os.path.join(out, "closed")).select(*mcols)
-    keys = [(r["id"], r["year"], r["month"]) for r in closed.collect()]
-    assert keys and len(keys) == len(set(keys))
-    final = {(r[0], r[1], r[2]): r for r in _rows(monthly, mcols)}
-    for row in _rows(closed, mcols):
-        _same([row], [final[(row[0], row[1], row[2])]])
+
+
+def test_every_closed_month_is_emitted_with_its_final_values(spark, sf001):
+    # Files in order of the observation day: readings of a month arrive after others have closed it.
+    folder, _ = _split_readings(sf001, 3, order="date")
+    stations = common.stations(spark, sf001)
+    out = tempfile.mkdtemp(prefix="monthly-out-")
+    monthly = monthly_with_cutoff(spark, folder, stations, out, files_per_batch=1)
+    last = tables.read_observations(spark, sf001).agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    close = F.unix_date(F.add_months(F.make_date("year", "month", F.lit(1)), 2)).cast("long") * 86_400_000_000
+    expected = monthly.filter(close <= last)
+    _same(_rows(closed_months(spark, out), monthly.columns), _rows(expected, monthly.columns))
+
+
+def test_one_file_and_a_folder_of_files_stream_alike(spark, sf001):
+    folder, _ = _split_readings(sf001, 3)
+    one, several = (count_arrivals(spark, f, tempfile.mkdtemp(prefix="arrivals-out-")) for f in (sf001, folder))
+    assert _rows(one, one.columns) == _rows(several, several.columns) != []
+
+
+def test_sums_stay_right_when_the_catalogue_grows(spark, sf001):
+    folder, write_rest = _split_readings(sf001, 2, write_first=1)
+    grown = common.stations(spark, sf001)
+    # Ids of the smaller catalogue differ.
+    small = grown.filter("id > 1").withColumn("id", F.col("id") - 1)
+    out = tempfile.mkdtemp(prefix="daily-stream-")
+    upsert_daily(spark, folder, small, out)
+    write_rest()
+    result = upsert_daily(spark, folder, grown, out)
+    expected = daily_from_readings(tables.read_observations(spark, sf001), grown)
+    _same(_rows(result, expected.columns), _rows(expected, expected.columns))
