@@ -39,6 +39,13 @@ def build_monthly(spark: SparkSession, root: str) -> DataFrame:
     return publish_monthly(spark, daily_path, workspace(spark, "monthly"))
 
 
+def monthly_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the monthly table as headerless text and read it back with its fixed schema."""
+    out = workspace(spark, "monthly-text")
+    files.write_text_table(common.monthly(spark, root), out)
+    return spark.read.csv(out, schema=schemas.MONTHLY, header=False, escape='"')
+
+
 def jdbc_monthly_roundtrip(spark: SparkSession, root: str, url: str, table: str = "monthly",
                            partitions: int = 8, properties: dict | None = None) -> DataFrame:
     """Publish the monthly table to a database twice (each write replaces it) and read it

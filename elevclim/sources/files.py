@@ -34,7 +34,14 @@ def read_observations_csv(spark: SparkSession, paths: str | list[str]) -> DataFr
 
     ``PERMISSIVE`` keeps short or long rows with NULLs rather than dropping or failing on them.
     """
-    return spark.read.csv(paths, schema=schemas.OBSERVATIONS_CSV, header=False, mode="PERMISSIVE")
+    return spark.read.csv(paths, schema=schemas.OBSERVATIONS_CSV, header=False, mode="PERMISSIVE", escape='"')
+
+
+def write_text_table(df: DataFrame, path: str) -> None:
+    """Replace the headerless comma-separated table at ``path``; texts keep blanks, commas and quotes."""
+    df.write.mode("overwrite").csv(
+        path, header=False, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet",

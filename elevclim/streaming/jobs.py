@@ -172,6 +172,37 @@ def stream_monthly_cutoff(spark: SparkSession, root: str) -> DataFrame:
     return monthly_with_cutoff(spark, root, common.stations(spark, root), workspace(spark, "monthly-stream"))
 
 
+def count_late_readings(spark: SparkSession, folder: str, stations: DataFrame, out: str,
+                        files_per_batch: int | None = None) -> DataFrame:
+    """Stream the readings of ``folder`` and sum up, per UTC day of arrival and element, those of the
+    stations that arrived after their month had closed: how many, and how many days after the close.
+
+    Each batch stores its counts, sums and maxima under its batch id, so a replayed batch replaces its own.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.withColumn("day", parse_day(F.col("date"))).filter(F.col("day").isNotNull())
+        lag = F.unix_micros("loaded_at") - month_close(F.col("day"))
+        late = attach_stations(dated, stations).withColumn("lag", lag).filter("lag >= 0")
+        late.groupBy(arrival_day().alias("arrival_day"), "data_type").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("lag").cast("decimal(38,0)")).alias("total"), F.max("lag").alias("most")
+        ).write.mode("overwrite").parquet(f"{out}/late/batch_id={batch_id}")
+
+    run_to_end(reading_stream(spark, folder, files_per_batch=files_per_batch), handle, f"{out}/_checkpoint")
+    if not path_exists(spark, f"{out}/late"):
+        return spark.createDataFrame([], "arrival_day date, data_type string, late_readings bigint, "
+                                         "mean_days_late double, max_days_late double")
+    return spark.read.parquet(f"{out}/late").groupBy("arrival_day", "data_type").agg(
+        F.sum("n").alias("late_readings"),
+        (F.sum("total").cast("double") / F.sum("n") / MICROS_PER_DAY).alias("mean_days_late"),
+        (F.max("most") / MICROS_PER_DAY).alias("max_days_late"),
+    )
+
+
+def stream_late_reading_report(spark: SparkSession, root: str) -> DataFrame:
+    """What the monthly cutoff leaves out: late readings per arrival day and element."""
+    return count_late_readings(spark, root, common.stations(spark, root), workspace(spark, "late-readings"))
+
+
 # Reference SQL (DuckDB) for the final results of the streaming jobs, over the input tables.
 
 STREAM_DAILY_UPSERT_SQL = with_views(CATALOGUE_VIEWS, DAILY_VIEWS) + "SELECT * FROM daily"
@@ -183,6 +214,16 @@ SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(loaded_at) / 86400000000) AS
          AS late_readings
 FROM readings GROUP BY 1"""
 
+STREAM_LATE_READING_REPORT_SQL = with_views(CATALOGUE_VIEWS, READING_VIEWS) + """
+, lags AS (
+  SELECT r.data_type, r.loaded_at,
+         epoch_us(r.loaded_at) - epoch_us(CAST(date_trunc('month', r.day) + INTERVAL 2 MONTH AS TIMESTAMP)) AS lag
+  FROM readings r JOIN stations s ON s.station_name = r.station_name WHERE r.day IS NOT NULL
+)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(epoch_us(loaded_at) / 86400000000) AS INTEGER) AS DATE) AS arrival_day,
+       data_type, count(*) AS late_readings, avg(lag) / 86400000000 AS mean_days_late, max(lag) / 86400000000 AS max_days_late
+FROM lags WHERE lag >= 0 GROUP BY 1, 2"""
+
 STREAM_MONTHLY_CUTOFF_SQL = with_views(CATALOGUE_VIEWS, READING_VIEWS) + """
 , counted AS (
   SELECT * FROM readings

@@ -3,7 +3,7 @@
 
 import pytest
 
-from elevclim.plans import catalogue, dashboard, grid, ingest, models, monthly, normals, readings_reports, refresh, surfaces, trends
+from elevclim.plans import catalogue, dashboard, extremes, grid, ingest, models, monthly, normals, readings_reports, refresh, surfaces, trends
 from elevclim.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
 
@@ -14,7 +14,7 @@ SLOW = {"stream_arrivals_by_day", "stream_daily_upsert", "stream_monthly_cutoff"
 
 def _cases():
     for module in (catalogue, ingest, readings_reports, monthly, normals, models, grid, surfaces, dashboard, refresh,
-                   trends, streaming_jobs):
+                   trends, extremes, streaming_jobs):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
