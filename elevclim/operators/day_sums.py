@@ -50,10 +50,11 @@ def sums_to_daily(sums: DataFrame, stations: DataFrame) -> DataFrame:
 class StationDaySums:
     """A year-partitioned table of station-day sums that micro-batches upsert into.
 
-    A batch writes its merged station-days, for the years it touches, to a staging folder
-    named after its batch id; the staged years then replace the same years of the table
+    A batch writes its merged station-days, for the years it touches, to the staging folder,
+    under its batch id; the staged years then replace the same years of the table
     (dynamic partition overwrite). A batch replayed after a failure, under the same id, finds
-    its staging complete and only repeats the replacement, so no batch is counted twice.
+    its staging complete and only repeats the replacement, so no batch is counted twice. The next
+    batch overwrites the staging, as only the last batch can be replayed.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,8 +72,9 @@ class StationDaySums:
         sums.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(self.table)
 
     def merge(self, batch_sums: DataFrame, batch_id: int | str) -> None:
-        staging = f"{self.root}/staging/batch_id={batch_id}"
-        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
+        staging = f"{self.root}/staging"
+        staged_batch = f"{staging}/batch_id={batch_id}"
+        if not (path_exists(self.spark, f"{staging}/_SUCCESS") and path_exists(self.spark, staged_batch)):
             # The batch is used twice (its years, then the merge): keep it for this call.
             batch_sums = batch_sums.persist()
             try:
@@ -83,11 +85,16 @@ class StationDaySums:
                 merged = batch_sums
                 if current is not None:
                     merged = current.filter(F.col("year").isin(years)).unionByName(batch_sums)
-                merged_sums = add_sums(merged).hint("rebalance", "year")
-                merged_sums.write.mode("overwrite").partitionBy("year").parquet(staging)
+                merged_sums = add_sums(merged).hint("rebalance", "year").withColumn("batch_id", F.lit(str(batch_id)))
+                (
+                    merged_sums.write.mode("overwrite")
+                    .option("partitionOverwriteMode", "static")
+                    .partitionBy("batch_id", "year")
+                    .parquet(staging)
+                )
             finally:
                 batch_sums.unpersist()
-        staged = self.spark.read.parquet(staging)
+        staged = self.spark.read.parquet(staged_batch)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

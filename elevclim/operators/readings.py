@@ -105,20 +105,25 @@ def screen_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reading_reason()).drop("_code", "_known")
 
 
+def repeat_rows(rows: DataFrame, times: F.Column, at_once: int = 10_000) -> DataFrame:
+    """Each row ``times`` times, none for 0. It is repeated in blocks, so that no array grows with
+    the count."""
+    counted = rows.withColumn("_times", times).filter(F.col("_times") > 0)
+    blocks = counted.withColumn(
+        "_before", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_times") - 1, F.lit(at_once).cast("long")))
+    )
+    block = F.least(F.col("_times") - F.col("_before"), F.lit(at_once)).cast("int")
+    return blocks.withColumn("_row", F.explode(F.array_repeat(F.lit(True), block))).select(*rows.columns)
+
+
 def quarantine(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings that fail validation, each with the first reason. Of k equal rows that pass
-    the row checks, k - 1 are reported as ``copy``."""
-    screened = screen_readings(readings, stations)
-    failed = screened.filter(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
-    copies = (
-        screened.filter(F.col("reason").isNull())
-        .groupBy(*READING_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .filter(F.col("_k") > 1)
-        .withColumn("_i", F.explode(F.sequence(F.lit(2), F.col("_k").cast("int"))))
-        .select(*READING_COLUMNS, F.lit("copy").alias("reason"))
-    )
-    return failed.unionByName(copies)
+    the row checks, k - 1 are reported as ``copy``.
+
+    Equal rows share their reason, so that one count over one scan serves both cases."""
+    equal = screen_readings(readings, stations).groupBy(*READING_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_k"))
+    reported = F.when(F.col("reason").isNull(), F.col("_k") - 1).otherwise(F.col("_k"))
+    return repeat_rows(equal, reported).select(*READING_COLUMNS, F.coalesce("reason", F.lit("copy")).alias("reason"))
 
 
 def clean_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from elevclim.plans.sql_common import CELL_VIEWS, with_views
 CELL_COLUMNS = schemas.CELLS.fieldNames()
 CELL_KEY = ["row_idx", "col_idx"]
 
+# Grid rows that are numbered together: the running total then covers few blocks.
+NUMBERED_ROWS = 64
+
 
 def raster_to_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every pixel of every strip with its grid position and centre, nothing filtered."""
@@ -48,9 +51,10 @@ def crop_state_rasters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def number_cells(cells: DataFrame) -> DataFrame:
-    """Cells with ids 1..n in order of state, row and column, numbered per (state, row) and
-    offset by a running total of row sizes."""
-    numbered = number_rows(cells, order=["state", "row_idx", "col_idx"], buckets=["state", "row_idx"])
+    """Cells with ids 1..n in order of state, row and column, numbered per state and block of
+    ``NUMBERED_ROWS`` rows and offset by a running total of block sizes."""
+    block = F.floor(F.col("row_idx") / NUMBERED_ROWS)
+    numbered = number_rows(cells, order=["state", "row_idx", "col_idx"], buckets=["state", block])
     return numbered.select("id", *CELL_COLUMNS)
 
 

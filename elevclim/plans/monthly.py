@@ -142,15 +142,14 @@ def station_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per kept station, readings or not: the span of its daily record, its daily rows and
     the monthly rows carrying each metric."""
     stations = common.stations(spark, root).select("id", "station_name")
-    daily = common.daily(spark, root)
-    per_daily = daily.groupBy("id").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count(F.lit(1)).alias("days")
+    months = common.daily(spark, root).groupBy(*MONTHLY_KEY).agg(
+        F.count(F.lit(1)).alias("days"), *[F.count(m).alias(m) for m in METRICS]
     )
-    per_monthly = monthly_rollup(daily).groupBy("id").agg(
-        *[F.count(m).alias(f"{m}_months") for m in METRICS]
+    spans = months.groupBy("id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.sum("days").alias("days"),
+        *[F.count_if(F.col(m) > 0).alias(f"{m}_months") for m in METRICS],
     )
-    joined = stations.join(per_daily, "id", "left").join(per_monthly, "id", "left")
-    return joined.select(
+    return stations.join(spans, "id", "left").select(
         "id", "station_name", "first_year", "last_year",
         F.coalesce("days", F.lit(0)).cast("long").alias("days"),
         *[F.coalesce(f"{m}_months", F.lit(0)).cast("long").alias(f"{m}_months") for m in METRICS],

@@ -100,14 +100,16 @@ def observed_state_means(spark: SparkSession, root: str) -> DataFrame:
     """Per state code, metric and period: the mean measured station normal beside the
     modelled state value, to show what the national line misses."""
     stations = common.stations(spark, root).select("id", "state")
+    normals = common.save_in_workspace(common.station_normals(spark, root), "station-normals")
     observed = (
-        common.station_normals(spark, root)
-        .join(stations, "id")
+        normals.join(stations, "id")
         .groupBy("state", "metric", "period")
         .agg(F.avg("value").alias("observed"), F.count(F.lit(1)).alias("stations"))
     )
-    names = common.state_names(spark, root).select(F.upper("state").alias("_code"), "state_name")
-    modelled = state_summary_frame(spark, root).join(names, "state_name").select(
+    state_names = common.state_names(spark, root)
+    names = state_names.select(F.upper("state").alias("_code"), "state_name")
+    summary = summarize_states(common.cells(spark, root), fit_lines(normals, ["metric", "period"]), state_names)
+    modelled = summary.join(names, "state_name").select(
         "_code", "metric", "period", F.col("value").alias("modelled")
     )
     joined = observed.withColumn("_code", F.upper("state")).join(modelled, ["_code", "metric", "period"], "left")

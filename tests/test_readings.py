@@ -3,7 +3,7 @@
 import datetime as dt
 
 
-from elevclim.operators.readings import clean_daily, daily_from_readings, monthly_rollup, quarantine
+from elevclim.operators.readings import clean_daily, daily_from_readings, monthly_rollup, quarantine, repeat_rows
 from elevclim.sources import schemas
 
 T0 = dt.datetime(1938, 1, 2, 12, 0, 0)
@@ -45,6 +45,12 @@ def test_daily_and_monthly_match_hand_worked_rows(spark):
     assert monthly == {(1938, 1): (13.0, -2.0, 35.0), (1938, 2): (None, None, None)}
 
 
+def test_rows_are_repeated_in_blocks(spark):
+    rows = spark.createDataFrame([("a", 0), ("b", 1), ("c", 3), ("d", 10), ("e", None)], "name string, n long")
+    counts = {r["name"]: r["count"] for r in repeat_rows(rows, rows["n"], at_once=3).groupBy("name").count().collect()}
+    assert counts == {"b": 1, "c": 3, "d": 10}
+
+
 def test_quarantine_reports_first_reason_and_extra_copies(spark):
     later = dt.datetime(1938, 3, 1)
     rows = READINGS + [
