@@ -94,9 +94,9 @@ class WordEncoder:
         texts = [word.decode() for word in words]
         plain = [True] * len(texts)
         joined = " ".join(texts)
-        if len(joined.split()) != len(texts) or any(s in joined for s in self._special):
+        if joined.split() != texts or any(s in joined for s in self._special):
             # Other white space cuts a word, and special tokens are not cut.
-            plain = [len(t.split()) == 1 and not any(s in t for s in self._special) for t in texts]
+            plain = [t.split() == [t] and not any(s in t for s in self._special) for t in texts]
             joined = " ".join(t for t, p in zip(texts, plain) if p)
         joined = self._tokenizer.normalizer.normalize_str(joined)
         if not unicodedata.is_normalized("NFC", joined):

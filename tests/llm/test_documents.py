@@ -106,15 +106,20 @@ def test_pieces_hold_every_token_once(docs):
         assert [start for start, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
 
 
-def test_word_ids_equal_the_tokenizer():
+@pytest.mark.parametrize("remembered", [packing.REMEMBERED_WORDS, 3])
+def test_word_ids_equal_the_tokenizer(monkeypatch, remembered):
     from tokenizers import Tokenizer
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
-    texts = ["It's a\x1cb <|endoftext|>y 12 Ünï é", None, "", "a b c don't!! ", "İ ΑΣ 'S", "x" * 3000]
-    ids, counts = packing.WordEncoder(vocabulary).encode(texts)
+    texts = ["It's a\x1cb <|endoftext|>y 12 Ünï é", None, "", "a b c don't!! ", "İ ΑΣ 'S", "x" * 3000, "\xa0a b\x85", "c\x85d \x1c"]
     plain = [Tokenizer.from_str(vocabulary).encode(t or "", add_special_tokens=False).ids for t in texts]
-    assert ids.tolist() == sum(plain, []) and counts.tolist() == list(map(len, plain))
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", remembered)
+    encoder = packing.WordEncoder(vocabulary)
+    for again in (texts, texts[:1], ["b c d e f", *texts[::-1]], texts):
+        ids, counts = encoder.encode(again)
+        expected = [plain[texts.index(t)] if t in texts else encoder._encode(t).tolist() for t in again]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
 
 
 def test_mix_follows_target_weights(spark):
