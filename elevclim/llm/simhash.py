@@ -252,7 +252,8 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without near copies: of each group, the document with the smallest ``doc_id`` stays.
 
-    Rows without ``doc_id`` stay; of rows equal in id and text, one stays. Columns are those of ``docs``.
+    Rows without ``doc_id`` stay; of rows equal in id and text, one stays. An id names a document: rows that
+    share it but differ in text stay or go together. Columns are those of ``docs``.
     """
     copies = near_duplicates(docs, **options).where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
