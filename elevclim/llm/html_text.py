@@ -130,6 +130,13 @@ class PageLines(HTMLParser):
         if not (self._open and self._open[-1].dropped):
             self._text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections of unknown kinds, such as ``<![x[``, are comments up to the next ``>``."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def close(self) -> None:
         super().close()
         self._end_line()

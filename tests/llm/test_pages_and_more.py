@@ -54,6 +54,7 @@ def test_article_text(spark):
     text = "\n\n".join(expected)
     assert found == [(1, text, len(text)), (2, "", 0), (3, "", 0), (4, "plain", 5), (4, "plain", 5)]
     assert html_text.main_text("<article>" + "<div>x" * 5000).count("x") == 5000
+    assert html_text.main_text("<p>a <![x[ y>b<p>c<![<") == "a b\n\nc"
 
 
 # Turns made up for the test; some look like markup.
