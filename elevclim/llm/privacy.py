@@ -31,8 +31,8 @@ GROUPED_PATTERNS = {
 
 # Characters on either side of an identifier in which words count as near it.
 CONTEXT_CHARS = 100
-# A word must stand near an identifier in so many different surroundings to be judged.
-MIN_CONTEXTS = 3
+# Surroundings that share this part of their words are versions of one passage.
+SAME_PASSAGE = 0.7
 # Shares of an identifier's information.
 GENERALISE_FROM, REMOVE_FROM = 0.9, 0.99
 
@@ -132,17 +132,58 @@ def _any_of(words: Column) -> Column:
     return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
 
 
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
+def _placed_lines(text: Column) -> Column:
+    """The lines of a text, each as ``line`` and ``place``, a hash of it and the lines beside it."""
+
+    def placed(lines: Column, marks: Column) -> Column:
+        return F.transform(
+            lines,
+            lambda line, i: F.struct(
+                line.alias("line"), F.xxhash64(F.get(marks, i - 1), F.get(marks, i), F.get(marks, i + 1)).alias("place")
+            ),
+        )
+
+    return _with(F.split(text, "\n"), lambda lines: _with(F.transform(lines, lambda x: F.xxhash64(x)), lambda marks: placed(lines, marks)))
+
+
+def _unlike(one: str, other: str) -> Column:
+    """Whether two surroundings of a word, as arrays of words, are separate passages; the word itself does not count."""
+    shared = F.size(F.array_intersect(one, other)) - 1
+    return shared < SAME_PASSAGE * (F.greatest(F.size(one), F.size(other)) - 1)
+
+
+def _chance(near: Column, lines: Column, rate: Column) -> Column:
+    """Bound on the chance that a word on ``lines`` lines, one of them near an identifier, is so on ``near`` or more.
+
+    This is Chernoff's bound for the other lines, each near an identifier at ``rate``.
+    """
+    others = F.greatest(lines - 1, F.lit(1))
+    rate = F.least(rate, F.lit(0.999))
+    part = F.least((near - 1) / others, F.lit(1.0))
+    rest = F.when(part < 1, (1 - part) * F.log((1 - part) / (1 - rate))).otherwise(0.0)
+    return F.when((lines < 2) | (part <= rate), 1.0).otherwise(F.exp(-others * (part * F.log(part / rate) + rest)))
+
+
 def revealing_words(
     docs: DataFrame,
     context_chars: int = CONTEXT_CHARS,
-    min_contexts: int = MIN_CONTEXTS,
     threshold: float = GENERALISE_FROM,
 ) -> DataFrame:
     """Words that disclose an identifier: ``word`` and ``share`` of the identifier's information.
 
     With ``p`` the chance of the identifier on a line, and ``q`` that chance on a line with the word,
     the share is the pointwise mutual information ``log(q / p)`` over the information ``-log(p)``.
-    Equal surroundings and equal lines count once, so that copies of a passage are no evidence.
+    Equal surroundings count once, as do equal lines between equal lines, so that copies of a passage are
+    no evidence. A line that recurs in other places, such as a licence, counts for each.
+
+    Any rare word that happens to stand near an identifier would have a high share. So a word also needs
+    one of these: it is part of the mail address it stands near; or it stands in separate passages near
+    the identifier, or near identifiers of any kind, more often than chance would bring about for any word.
     """
     text = F.col("text")
     found = docs.where("text is not null").select("text", F.explode(identifier_spans(text)).alias("at"))
@@ -152,29 +193,53 @@ def revealing_words(
         F.substring(text, before + 1, F.col("at.start") - before).alias("left"),
         F.substring(text, F.col("at.end") + 1, F.lit(context_chars)).alias("right"),
     ).distinct()
+    near = save_in_workspace(near, "near-identifiers")
     # The outermost words can be cut off.
-    whole = F.concat_ws(" ", F.regexp_replace("left", r"^\S+", ""), F.regexp_replace("right", r"\S+$", ""))
+    cut_left = F.when(F.length("left") < context_chars, F.col("left")).otherwise(F.regexp_replace("left", r"^\S+", ""))
+    cut_right = F.when(F.length("right") < context_chars, F.col("right")).otherwise(F.regexp_replace("right", r"\S+$", ""))
+    around = near.select("identifier", _words(F.concat_ws(" ", cut_left, cut_right)).alias("words"))
+    # In this order, versions of a passage mostly lie together, and the first and last are unlike if any are.
+    passage = F.array_sort(F.transform("words", lambda w: F.hash(w)))
+    address = _words(F.substring_index("identifier", "@", 1))
     pairs = (
-        near.select("identifier", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(whole), F.lit(_WORD), F.lit(0)))).alias("word"))
+        around.select("identifier", passage.alias("passage"), F.explode("words").alias("word"))
         .groupBy("identifier", "word")
-        .agg(F.count(F.lit(1)).alias("together"))
-        .where(F.col("together") >= min_contexts)
+        .agg(F.count(F.lit(1)).alias("together"), F.min("passage").alias("first"), F.max("passage").alias("last"))
+        .withColumn("named", F.array_contains(address, F.col("word")))
+        .withColumn("apart", _unlike("first", "last"))
     )
-    pairs = save_in_workspace(pairs, "near-identifiers")
+    pairs = save_in_workspace(pairs, "words-near-identifiers")
+    candidates = (
+        pairs.groupBy("word")
+        .agg(
+            F.sum("together").alias("near"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max(F.col("named") | F.col("apart")).alias("tied"),
+        )
+        .select("word", "near", "tied", _unlike("first", "last").alias("spread"))
+        .where(F.col("tied") | F.col("spread"))
+        .drop("tied")
+    )
+    candidates = save_in_workspace(candidates, "candidate-words")
 
-    lines = docs.where("text is not null").select(F.explode(F.split("text", "\n")).alias("line"))
-    line_count = F.approx_count_distinct(F.xxhash64("line"), 0.02)
+    lines = docs.where("text is not null").select(F.inline(_placed_lines(text)))
     words = (
-        lines.select("line", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("line"), F.lit(_WORD), F.lit(0)))).alias("word"))
-        .join(pairs.select("word").distinct(), "word")
+        lines.select("place", F.explode(_words(F.col("line"))).alias("word"))
+        .join(candidates.select("word"), "word")
         .groupBy("word")
-        .agg(line_count.alias("lines"))
+        .agg(F.approx_count_distinct("place", 0.05).alias("lines"))
+        .join(candidates, "word")
     )
-    own = near.groupBy("identifier").agg(F.count(F.lit(1)).alias("occurs"))
-    total = F.lit(float(lines.agg(line_count).first()[0] + 1))
+    own = around.groupBy("identifier").agg(F.count(F.lit(1)).alias("occurs"), F.sum(F.size("words")).alias("around"))
+    total = F.lit(float(lines.agg(F.approx_count_distinct("place", 0.02)).first()[0] + 1))
+    # How many words would stand as often near the identifier, or near any, if words were strewn at random.
+    by_chance = F.col("around") * _chance(F.col("together"), F.col("lines"), F.col("occurs") / total)
+    by_chance_near_any = F.lit(pairs.select("word").distinct().count()) * _chance(F.col("near"), F.col("lines"), F.lit(near.count()) / total)
+    is_evident = F.col("named") | (F.col("apart") & (by_chance < 1)) | (F.col("spread") & (by_chance_near_any < 1))
     given_word = F.least(F.col("together") / F.col("lines"), F.lit(1.0))
     share = 1 + F.log(given_word) / F.log(F.greatest(total / F.col("occurs"), F.lit(2.0)))
-    judged = pairs.join(words, "word").join(own, "identifier").groupBy("word").agg(F.max(share).alias("share"))
+    judged = pairs.join(words, "word").join(own, "identifier").where(is_evident).groupBy("word").agg(F.max(share).alias("share"))
     return save_in_workspace(judged.where(F.col("share") >= threshold), "revealing-words")
 
 
@@ -185,10 +250,7 @@ def _with_own_words(docs: DataFrame, words: DataFrame) -> DataFrame:
     if words.isEmpty():
         return packed.withColumns({"general": nothing, "removed": nothing})
     own = (
-        docs.select(
-            F.xxhash64("text").alias("mark"),
-            F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("word"),
-        )
+        docs.select(F.xxhash64("text").alias("mark"), F.explode(_words(F.col("text"))).alias("word"))
         .join(words, "word")
         .groupBy("mark")
         .agg(
@@ -196,6 +258,8 @@ def _with_own_words(docs: DataFrame, words: DataFrame) -> DataFrame:
             F.array_sort(F.collect_set(F.when(F.col("share") >= REMOVE_FROM, F.col("word")))).alias("removed"),
         )
     )
+    # Stored, its size is known, and the texts need not be moved to join it while it is small.
+    own = save_in_workspace(own, "own-words")
     joined = packed.withColumn("mark", F.xxhash64("doc.text")).join(own, "mark", "left")
     return joined.select("doc", *(F.coalesce(c, nothing).alias(c) for c in ("general", "removed")))
 

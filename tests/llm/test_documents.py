@@ -171,3 +171,21 @@ def test_words_that_give_an_identifier_away(spark):
     lines = [f"{_text(i, 8)} Quillon wrote from q@ex.org then {_text(i + 50, 8)}" for i in range(5)]
     table = spark.createDataFrame([(i, t) for i, t in enumerate([*lines, *(f"then wrote from {_text(i)}" for i in range(60, 160))])], "doc_id long, text string")
     assert [r.word for r in privacy.revealing_words(table).collect()] == ["quillon"]
+
+
+def test_words_near_rare_identifiers(spark):
+    # Made up for the test: a name beside an address seen twice, one within an address seen once, one beside four
+    # identifiers seen once, and an edited copy of a passage, whose rare words are harmless.
+    copied = f"{_text(900, 12)} 203.0.113.9 {_text(901, 12)}"
+    lines = [
+        *(f"{_text(i, 20)} Quillon wrote from q@ex.org then {_text(i + 50, 20)}" for i in range(2)),
+        f"{_text(10, 20)} Brandauer wrote from t.brandauer@ex.org then {_text(11, 20)}",
+        *(f"{_text(i, 20)} Ostrowski wrote from 198.51.100.{i} then {_text(i + 50, 20)}" for i in range(20, 24)),
+        copied,
+        copied + " edited",
+    ]
+    lines += [f"{_text(i, 20)}\nPermitted use only\n198.18.0.1 {_text(i + 50, 20)}" for i in range(30, 33)]
+    others = [f"then wrote from {_text(i)}\nPermitted use only" for i in range(100, 1100)]
+    table = spark.createDataFrame(list(enumerate([*lines, *others])), "doc_id long, text string")
+    assert sorted(r.word for r in privacy.revealing_words(table).collect() if r.share >= 0.75) == ["brandauer", "quillon"]
+    assert sorted(r.word for r in privacy.revealing_words(table, threshold=0.75).collect()) == ["brandauer", "ostrowski", "quillon"]
