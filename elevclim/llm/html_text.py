@@ -26,9 +26,13 @@ _INLINE = set(
 )
 # Elements without text of the article.
 _DROPPED = set(
-    "script style noscript template head title nav footer aside form button select textarea input label "
-    "iframe object svg canvas audio video menu dialog".split()
+    "script style noscript template head title button select textarea input label iframe object svg canvas "
+    "audio video".split()
 )
+# Elements beside the article, unless they turn out to hold it; so are those with the roles and names below.
+_ASIDES = set("nav footer aside form menu dialog".split())
+# An aside holds the article if the text outside of asides is less than this part of its own.
+LITTLE_TEXT = 0.1
 _DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 _DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
@@ -42,6 +46,11 @@ _SCOPES = {"ul", "ol", "dl", "table", "select", "div", "section", "article", "bo
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 
 
+def _has_dropped_name(attrs: list[tuple[str, str | None]]) -> bool:
+    found = dict(attrs)
+    return bool(_DROPPED_NAMES.search(f"{found.get('class') or ''} {found.get('id') or ''}"))
+
+
 @dataclass
 class _Element:
     tag: str
@@ -52,7 +61,8 @@ class _Element:
 class PageLines(HTMLParser):
     """Collects a page's lines with, for each, its tags and the innermost container it lies in.
 
-    Container 0 is the page; ``outer`` and ``kinds`` hold each container's parent and tag.
+    Container 0 is the page; ``outer`` and ``kinds`` hold each container's parent and tag. ``asides`` are
+    containers that look like menus, notices and the like, ``marked`` those marked as articles.
     """
 
     def __init__(self) -> None:
@@ -61,6 +71,8 @@ class PageLines(HTMLParser):
         self.tags: list[int] = []
         self.within: list[int] = []
         self.outer, self.kinds = [0], [""]
+        self.asides: set[int] = set()
+        self.marked: set[int] = set()
         self._open: list[_Element] = []
         self._text: list[str] = []
         self._tags = 0
@@ -79,14 +91,13 @@ class PageLines(HTMLParser):
             self._end_line()
         del self._open[at:]
 
-    def _is_dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _DROPPED or (tag == "header" and all(e.tag not in ("article", "main") for e in self._open)):
+    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in _ASIDES or (tag == "header" and all(e.tag not in ("article", "main") for e in self._open)):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         found = dict(attrs)
-        names = f"{found.get('class') or ''} {found.get('id') or ''}"
-        return (found.get("role") or "").lower() in _DROPPED_ROLES or bool(_DROPPED_NAMES.search(names)) or "hidden" in found
+        return (found.get("role") or "").lower() in _DROPPED_ROLES or _has_dropped_name(attrs) or "hidden" in found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -97,11 +108,16 @@ class PageLines(HTMLParser):
             self._text.append(" ")
         if tag not in _VOID:
             container, dropped = (self._open[-1].container, self._open[-1].dropped) if self._open else (0, False)
-            if tag in _CONTAINERS:
+            aside = self._is_aside(tag, attrs)
+            if tag in _CONTAINERS or (aside and tag not in _INLINE):
                 self.outer.append(container)
                 self.kinds.append(tag)
                 container = len(self.kinds) - 1
-            self._open.append(_Element(tag, container, dropped or self._is_dropped(tag, attrs)))
+                if aside:
+                    self.asides.add(container)
+                elif tag in ("article", "main") and not _has_dropped_name(attrs):
+                    self.marked.add(container)
+            self._open.append(_Element(tag, container, dropped or tag in _DROPPED or (aside and tag in _INLINE)))
 
     def _end_implied(self, tag: str) -> None:
         """A block ends an open paragraph with its inline elements; items end the item before."""
@@ -164,20 +180,66 @@ def split_level(values: np.ndarray) -> float:
     return level
 
 
+def rich_sizes(lines: list[str], tags: list[int]) -> np.ndarray:
+    """Each line's characters if it is rich in text for its tags, else 0."""
+    sizes = np.fromiter(map(len, lines), float, len(lines))
+    ratios = smooth(sizes / np.maximum(1, tags), SMOOTHING_LINES)
+    return sizes * (ratios >= split_level(ratios))
+
+
+def _held(page: PageLines, within: list[int], sizes: np.ndarray) -> list[float]:
+    """Characters in each container; one is numbered after those around it."""
+    held = np.bincount(within, sizes, len(page.kinds)).tolist()
+    for container in range(len(held) - 1, 0, -1):
+        held[page.outer[container]] += held[container]
+    return held
+
+
+def drop_asides(page: PageLines) -> None:
+    """Take the lines of asides out of a page, but for asides that hold the article. Their tags count for the next line."""
+    sizes = rich_sizes(page.lines, page.tags)
+    held = _held(page, page.within, sizes)
+    asides = set(page.asides)
+    # A short article beside long comments may not count as rich, so all text outside of asides counts.
+    texts = list(map(len, page.lines))
+    marked = [c for c, size in enumerate(_held(page, page.within, np.array(texts, float))) if size and c in page.marked]
+    while True:
+        shut = [False] * len(held)
+        for container in range(1, len(held)):
+            shut[container] = container in asides or shut[page.outer[container]]
+        largest = max(asides, key=lambda c: (held[c], c), default=0)
+        free = sum(size for size, c in zip(texts, page.within) if not shut[c])
+        only_marked = bool(marked) and all(shut[c] for c in marked)
+        if marked and not only_marked:
+            break
+        if only_marked:
+            largest = max(marked, key=lambda c: (held[c], c))
+        if not largest or not held[largest] or not (only_marked or free < LITTLE_TEXT * held[largest]):
+            break
+        while largest:
+            asides.discard(largest)
+            largest = page.outer[largest]
+    lines, tags, within, before = [], [], [], 0
+    for line, count, container in zip(page.lines, page.tags, page.within):
+        before += count
+        if not shut[container]:
+            lines.append(line)
+            tags.append(before)
+            within.append(container)
+            before = 0
+    page.lines, page.tags, page.within = lines, tags, within
+
+
 def main_text(html: str | None) -> str:
     """The article of a whole page: its blocks in page order, joined by an empty line."""
     page = PageLines()
     page.feed(html or "")
     page.close()
+    if page.lines and page.asides:
+        drop_asides(page)
     if not page.lines:
         return ""
-    sizes = np.fromiter(map(len, page.lines), float, len(page.lines))
-    ratios = smooth(sizes / np.maximum(1, page.tags), SMOOTHING_LINES)
-    rich = ratios >= split_level(ratios)
-    # Characters of rich lines in each container; one is numbered after those around it.
-    held = np.bincount(page.within, sizes * rich, len(page.kinds)).tolist()
-    for container in range(len(held) - 1, 0, -1):
-        held[page.outer[container]] += held[container]
+    held = _held(page, page.within, rich_sizes(page.lines, page.tags))
     # The article is the innermost element marked as one that holds most of them, else any that holds nearly all.
     marked = [c for c, kind in enumerate(page.kinds) if kind in ("article", "main") and held[c] >= 0.5 * held[0]]
     article = max(marked or (c for c in range(len(held)) if held[c] >= 0.9 * held[0]))

@@ -57,6 +57,17 @@ def test_article_text(spark):
     assert html_text.main_text("<p>a <![x[ y>b<p>c<![<") == "a b\n\nc"
 
 
+def test_article_within_an_aside():
+    paragraphs = [f"Paragraph {i} has quite a few words to say, so that it counts as text." for i in range(4)]
+    body = "".join(f"<p>{p}</p>" for p in paragraphs)
+    around = "<nav><a>Home</a><a>News</a></nav>{}<footer><a>About</a></footer>"
+    menu = "<div class=sidebar><a>More</a><a>Links</a></div>"
+    for wrapper in ("<form>{}</form>", "<div class=has-sidebar>{}</div>", "<div id=with-comments><form><article>{}</article></form></div>"):
+        assert html_text.main_text(around.format(wrapper.format(body + menu))) == "\n\n".join(paragraphs)
+    comments = f"<div class=comments>{body}</div>"
+    assert html_text.main_text(around.format(f"<div><p>{paragraphs[0]}</p></div>{comments}")) == paragraphs[0]
+
+
 # Turns made up for the test; some look like markup.
 TURNS = ["<\\|im_end|>x", "<|im_end|><|im_sep|>", "<<SYS>>a<</SYS>>", "\\", "<\\\\s></s><s>", "[\\INST]", "</s>[INST] ok [/INST]", "<", None, ""]
 
