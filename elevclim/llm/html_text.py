@@ -2,8 +2,8 @@
 
 A streaming parser turns a page into lines of text, one per block element. Lines rich in text for
 their tags are told from the rest: the ratio is smoothed over neighbouring lines and split into two
-clusters. The element that holds most of the rich lines is the article, and all of its text is kept
-but for menus, notices and the like.
+clusters. The elements that hold the rich lines are the article. All of their text is kept, with what
+lies between them and the headline before them, but for menus, notices and the like.
 """
 
 from __future__ import annotations
@@ -70,6 +70,7 @@ class PageLines(HTMLParser):
         self.lines: list[str] = []
         self.tags: list[int] = []
         self.within: list[int] = []
+        self.titles: list[bool] = []
         self.outer, self.kinds = [0], [""]
         self.asides: set[int] = set()
         self.marked: set[int] = set()
@@ -83,6 +84,8 @@ class PageLines(HTMLParser):
             self.lines.append(text)
             self.tags.append(self._tags)
             self.within.append(self._open[-1].container if self._open else 0)
+            block = next((e.tag for e in reversed(self._open) if e.tag not in _INLINE), "")
+            self.titles.append(block == "h1")
             self._tags = 0
         self._text = []
 
@@ -168,7 +171,9 @@ def smooth(values: np.ndarray, width: float) -> np.ndarray:
 
 def split_level(values: np.ndarray) -> float:
     """The threshold midway between the means of the two clusters it makes (one-dimensional 2-means)."""
-    level = float(values.mean())
+    # Rounding can put the mean of equal values above them.
+    highest = float(values.max())
+    level = min(float(values.mean()), highest)
     for _ in range(50):
         high = values >= level
         if high.all():
@@ -176,14 +181,15 @@ def split_level(values: np.ndarray) -> float:
         following = (float(values[high].mean()) + float(values[~high].mean())) / 2
         if following == level:
             break
-        level = following
+        level = min(following, highest)
     return level
 
 
 def rich_sizes(lines: list[str], tags: list[int]) -> np.ndarray:
     """Each line's characters if it is rich in text for its tags, else 0."""
     sizes = np.fromiter(map(len, lines), float, len(lines))
-    ratios = smooth(sizes / np.maximum(1, tags), SMOOTHING_LINES)
+    # On a log scale, one very long paragraph does not make the others look poor.
+    ratios = smooth(np.log1p(sizes / np.maximum(1, tags)), SMOOTHING_LINES)
     return sizes * (ratios >= split_level(ratios))
 
 
@@ -219,15 +225,16 @@ def drop_asides(page: PageLines) -> None:
         while largest:
             asides.discard(largest)
             largest = page.outer[largest]
-    lines, tags, within, before = [], [], [], 0
-    for line, count, container in zip(page.lines, page.tags, page.within):
+    lines, tags, within, titles, before = [], [], [], [], 0
+    for line, count, container, title in zip(page.lines, page.tags, page.within, page.titles):
         before += count
         if not shut[container]:
             lines.append(line)
             tags.append(before)
             within.append(container)
+            titles.append(title)
             before = 0
-    page.lines, page.tags, page.within = lines, tags, within
+    page.lines, page.tags, page.within, page.titles = lines, tags, within, titles
 
 
 def main_text(html: str | None) -> str:
@@ -239,14 +246,25 @@ def main_text(html: str | None) -> str:
         drop_asides(page)
     if not page.lines:
         return ""
-    held = _held(page, page.within, rich_sizes(page.lines, page.tags))
-    # The article is the innermost element marked as one that holds most of them, else any that holds nearly all.
+    sizes = rich_sizes(page.lines, page.tags)
+    held = _held(page, page.within, sizes)
+    # The main part is the innermost element marked as one that holds most of them, else any that holds nearly all.
     marked = [c for c, kind in enumerate(page.kinds) if kind in ("article", "main") and held[c] >= 0.5 * held[0]]
     article = max(marked or (c for c in range(len(held)) if held[c] >= 0.9 * held[0]))
-    inside = [container == article for container in range(len(held))]
-    for container in range(article + 1, len(held)):
-        inside[container] = inside[page.outer[container]]
-    return "\n\n".join(line for line, c in zip(page.lines, page.within) if inside[c])
+    # Where all is text, the clusters split the text itself. So lines about as long as the rich ones count too.
+    lengths = np.fromiter(map(len, page.lines), float, len(page.lines))
+    sizes = np.where((sizes > 0) | (lengths >= np.median(sizes[sizes > 0]) / 2), lengths, 0)
+    # Other elements with rich lines of their own belong to it; of the page itself, only the lines do.
+    parts = {article} | {c for c, size in zip(page.within, sizes) if size and page.kinds[c] not in ("", "body")}
+    inside = [container in parts for container in range(len(held))]
+    for container in range(1, len(held)):
+        inside[container] = inside[container] or inside[page.outer[container]]
+    chosen = [i for i, c in enumerate(page.within) if inside[c] or sizes[i]]
+    first, last = chosen[0], chosen[-1]
+    if first and not any(page.titles[first : last + 1]):
+        # The headline and what follows it, else the block directly before.
+        first = max((i for i in range(first) if page.titles[i]), default=first - 1)
+    return "\n\n".join(page.lines[first : last + 1])
 
 
 def extracted_text(html: str) -> Column:

@@ -68,6 +68,16 @@ def test_article_within_an_aside():
     assert html_text.main_text(around.format(f"<div><p>{paragraphs[0]}</p></div>{comments}")) == paragraphs[0]
 
 
+def test_article_in_several_parts():
+    lead, *others = [f"Paragraph {i} has quite a few words to say, so that it counts as text." for i in range(4)]
+    long = "A very long paragraph goes on and on. " * 60
+    text = [lead, long.strip(), *others]
+    divs = "".join(f"<div><p>{p}</p></div>" for p in text)
+    assert html_text.main_text(f"<nav><a>Home</a></nav><div><h1>Headline</h1></div>{divs}") == "\n\n".join(["Headline", *text])
+    halves = f"<main><article><p>{lead}</p><p>{others[0]}</p></article><article><p>{others[1]}</p></article></main>"
+    assert html_text.main_text(halves) == "\n\n".join([lead, *others[:2]])
+
+
 # Turns made up for the test; some look like markup.
 TURNS = ["<\\|im_end|>x", "<|im_end|><|im_sep|>", "<<SYS>>a<</SYS>>", "\\", "<\\\\s></s><s>", "[\\INST]", "</s>[INST] ok [/INST]", "<", None, ""]
 
