@@ -6,140 +6,29 @@ decreasing: each goes to the first sequence with enough room, found by a tournam
 
 from __future__ import annotations
 
-import json
 import os
-import unicodedata
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from elevclim.llm.token_ids import VOCABULARY, worker_encoder
+from elevclim.llm.words import text_blocks
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-VOCABULARY = "word_bpe_49k.json"
 
 # Tokens of a group; its ids take 4 bytes each.
 GROUP_TOKENS = 1 << 22
-# Distinct words whose ids a worker remembers.
-REMEMBERED_WORDS = 1_000_000
 
 PIECE = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
 
 
-class _IdTable:
-    """Remembers the ids of each of many strings, one after the other in a growing array."""
-
-    def __init__(self) -> None:
-        self.places: dict = {}
-        self._ends = np.zeros(1 << 16, np.int64)
-        self._ids = np.zeros(1 << 18, np.uint32)
-
-    def add(self, keys: list, ids: np.ndarray, counts: np.ndarray) -> None:
-        n = len(self.places)
-        used = self._ends[n]
-        if n + len(keys) >= len(self._ends):
-            self._ends = np.resize(self._ends, 2 * (n + len(keys)))
-        if used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * (used + len(ids)))
-        self._ends[n + 1 : n + 1 + len(keys)] = used + np.cumsum(counts)
-        self._ids[used : used + len(ids)] = ids
-        self.places.update(zip(keys, range(n, n + len(keys))))
-
-    def gather(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the strings at these places, one after the other, and the count of each."""
-        starts = self._ends[at]
-        counts = self._ends[at + 1] - starts
-        done = np.cumsum(counts)
-        return self._ids[np.repeat(starts - done + counts, counts) + np.arange(counts.sum())], counts
-
-
-class WordEncoder:
-    """Token ids of texts, for vocabularies of byte pairs that mark the ends of words.
-
-    Such a tokenizer cuts a text into parts, such as words and runs of marks, and encodes each alone.
-    Words between white space repeat, and so do the parts of different words. Each is encoded once and
-    looked up after that.
-    """
-
-    def __init__(self, vocabulary: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        described = json.loads(vocabulary)
-        self._parts = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        suffix = described["model"]["end_of_word_suffix"]
-        self._ends_part = np.zeros(self._tokenizer.get_vocab_size(), bool)
-        self._ends_part[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self._special = [token["content"] for token in described["added_tokens"]]
-        self._words, self._known_parts = _IdTable(), _IdTable()
-
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn_parts(self, parts: list[str]) -> None:
-        for first in range(0, len(parts), 256):
-            some = parts[first : first + 256]
-            ids = self._encode(" ".join(some))
-            ends = np.flatnonzero(self._ends_part[ids]) + 1
-            self._known_parts.add(some, ids, np.diff(ends, prepend=0))
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode() for word in words]
-        plain = [True] * len(texts)
-        joined = " ".join(texts)
-        if joined.split() != texts or any(s in joined for s in self._special):
-            # Other white space cuts a word, and special tokens are not cut.
-            plain = [t.split() == [t] and not any(s in t for s in self._special) for t in texts]
-            joined = " ".join(t for t, p in zip(texts, plain) if p)
-        joined = self._tokenizer.normalizer.normalize_str(joined)
-        if not unicodedata.is_normalized("NFC", joined):
-            # Cutting first could then give other ids.
-            plain, joined = [False] * len(words), ""
-        odd = [(word, self._encode(text)) for word, text, p in zip(words, texts, plain) if not p]
-        if odd:
-            self._words.add([word for word, _ in odd], np.concatenate([ids for _, ids in odd]), [len(ids) for _, ids in odd])
-        if joined:
-            cut = [[t] if t.isalpha() else self._parts.findall(t) for t in joined.split(" ")]
-            self._learn_parts([part for part in dict.fromkeys(chain.from_iterable(cut)) if part not in self._known_parts.places])
-            at = np.fromiter(map(self._known_parts.places.__getitem__, chain.from_iterable(cut)), np.int64)
-            ids, counts = self._known_parts.gather(at)
-            last = np.cumsum(list(map(len, cut)))
-            total = np.concatenate([[0], np.cumsum(counts)])
-            self._words.add([word for word, p in zip(words, plain) if p], ids, np.diff(total[last], prepend=0))
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts, one after the other, and the number of each text's ids."""
-        split = [(text or "").encode().split() for text in texts]
-        if len(self._words.places) > REMEMBERED_WORDS:
-            self._words, self._known_parts = _IdTable(), _IdTable()
-        at = np.fromiter(map(self._words.places.get, chain.from_iterable(split), repeat(-1)), np.int64)
-        if (at < 0).any():
-            words = list(chain.from_iterable(split))
-            unknown = np.flatnonzero(at < 0).tolist()
-            self._learn(list(dict.fromkeys(words[i] for i in unknown)))
-            at[unknown] = [self._words.places[words[i]] for i in unknown]
-        ids, counts = self._words.gather(at)
-        total = np.concatenate([[0], np.cumsum(counts)])
-        return ids, np.diff(total[np.cumsum([0, *map(len, split)])])
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(vocabulary: str) -> WordEncoder:
-    """The worker's encoder, kept between tasks."""
-    if hash(vocabulary) not in _encoders:
-        _encoders[hash(vocabulary)] = WordEncoder(vocabulary)
-    return _encoders[hash(vocabulary)]
-
-
 def first_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of each piece: the longest first, each into the first bin with enough room.
 
@@ -202,7 +91,7 @@ def pack_documents(
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value)
+        encoder = worker_encoder(vocabulary.value)
         base = TaskContext.get().partitionId() << 40
         held: list[tuple] = []
         tokens = 0
@@ -225,17 +114,15 @@ def pack_documents(
             base += int(placed["sequence"].max()) + 1
             return pa.RecordBatch.from_arrays(columns, [field.split()[0] for field in PIECE.split(", ")])
 
-        for batch in batches:
-            for first in range(0, len(batch), 512):
-                part = batch.slice(first, 512)
-                ids, counts = encoder.encode(part["text"].to_pylist())
-                ends = np.cumsum(counts)
-                for doc_id, a, b in zip(part["doc_id"].to_pylist(), (ends - counts).tolist(), ends.tolist()):
-                    held.append((doc_id, np.append(ids[a:b], np.uint32(end_id)).astype("<u4")))
-                    tokens += b - a + 1
-                    if tokens >= group_tokens:
-                        yield packed()
-                        held, tokens = [], 0
+        for part in text_blocks(batches):
+            ids, counts = encoder.encode(part["text"])
+            ends = np.cumsum(counts)
+            for doc_id, a, b in zip(part["doc_id"].to_pylist(), (ends - counts).tolist(), ends.tolist()):
+                held.append((doc_id, np.append(ids[a:b], np.uint32(end_id)).astype("<u4")))
+                tokens += b - a + 1
+                if tokens >= group_tokens:
+                    yield packed()
+                    held, tokens = [], 0
         if held:
             yield packed()
 

@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from elevclim.llm import line_labels, mixing, packing, privacy, quality_model, simhash
+from elevclim.llm import line_labels, mixing, packing, privacy, quality_model, simhash, token_ids
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, n_chars bigint, fingerprint string, copy string"
 
@@ -106,19 +107,19 @@ def test_pieces_hold_every_token_once(docs):
         assert [start for start, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
 
 
-@pytest.mark.parametrize("remembered", [packing.REMEMBERED_WORDS, 3])
+@pytest.mark.parametrize("remembered", [token_ids.REMEMBERED_WORDS, 3])
 def test_word_ids_equal_the_tokenizer(monkeypatch, remembered):
     from tokenizers import Tokenizer
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY), encoding="utf-8") as file:
         vocabulary = file.read()
-    texts = ["It's a\x1cb <|endoftext|>y 12 Ünï é", None, "", "a b c don't!! ", "İ ΑΣ 'S", "x" * 3000, "\xa0a b\x85", "c\x85d \x1c"]
-    plain = [Tokenizer.from_str(vocabulary).encode(t or "", add_special_tokens=False).ids for t in texts]
-    monkeypatch.setattr(packing, "REMEMBERED_WORDS", remembered)
-    encoder = packing.WordEncoder(vocabulary)
+    texts = ["It's a\x1cb <|endoftext|>y 12 Ünï é", None, "", "a b c don't!! ", "İ ΑΣ 'S", "x" * 3000, "\xa0a b\x85", "c\x85d \x1c", "<|ENDOFTEXT|> …,a ,… Á .̸ --'s x'-y"]
+    tokenizer = Tokenizer.from_str(vocabulary)
+    monkeypatch.setattr(token_ids, "REMEMBERED_WORDS", remembered)
+    encoder = token_ids.WordEncoder(vocabulary)
     for again in (texts, texts[:1], ["b c d e f", *texts[::-1]], texts):
-        ids, counts = encoder.encode(again)
-        expected = [plain[texts.index(t)] if t in texts else encoder._encode(t).tolist() for t in again]
+        ids, counts = encoder.encode(pa.array(again, pa.string()))
+        expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in again]
         assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
 
 
