@@ -51,7 +51,12 @@ class Member(NamedTuple):
 
 def open_storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder or file in storage that all executors share."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    return fs.FileSystem.from_uri(storage_address(path))
+
+
+def storage_address(path: str) -> str:
+    """A path as Spark writes it in the form that Arrow's file systems read: ``s3a`` is plain ``s3`` there."""
+    return re.sub(r"^s3[an]://", "s3://", re.sub(r"^file:/+", "file:///", path))
 
 
 def zip_members(file: pa.NativeFile) -> dict[str, Member]:
