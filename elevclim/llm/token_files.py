@@ -36,8 +36,9 @@ FILE_BYTES = 256 << 20
 READ_BYTES = 8 << 20
 
 _LENGTH, _CHECK = struct.Struct("<Q"), struct.Struct("<I")
-# Whether the document has an id, its id, and the number of ids before it in the file; token ids of 4 bytes follow.
-_CONTENT = struct.Struct("<QqQ")
+# Whether the document has an id, bytes of a token id, the document's id, and the number of token ids before it
+# in the file; its token ids follow.
+_CONTENT = struct.Struct("<BB6xqQ")
 
 RECORD = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
@@ -70,12 +71,13 @@ def read_frame(stream: pa.NativeFile) -> bytes | None:
 class _TokenFile:
     """One file and its index while they are written."""
 
-    def __init__(self, storage: fs.FileSystem, path: str) -> None:
-        self._storage, self.path, self.offsets, self.tokens = storage, path, [0], 0
+    def __init__(self, storage: fs.FileSystem, path: str, id_type: str) -> None:
+        self._storage, self.path, self.offsets, self.tokens, self._id_type = storage, path, [0], 0, np.dtype(id_type)
         self._stream = storage.open_output_stream(path)
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        content = _CONTENT.pack(doc_id is not None, doc_id or 0, self.tokens) + ids.tobytes()
+        head = _CONTENT.pack(doc_id is not None, self._id_type.itemsize, doc_id or 0, self.tokens)
+        content = head + ids.astype(self._id_type).tobytes()
         self._stream.write(framed(content))
         self.offsets.append(self.offsets[-1] + len(content) + 16)
         self.tokens += len(ids)
@@ -93,7 +95,8 @@ def write_token_files(
 
     ``vocabulary_file`` is read on the driver. Each document ends with ``end_id``. Documents are written
     in ascending order of ``doc_id``, those without one first. Returns the files in that order: ``path``,
-    ``records``, ``tokens`` and ``start``, the number of ids in the files before.
+    ``records``, ``tokens`` and ``start``, the number of ids in the files before. Ids take 2 bytes in the
+    files if the vocabulary has no more than 65,536, else 4.
 
     A null or empty text is a single ``end_id``. Rows that repeat an id are written each, in the order of
     their texts' hashes. An empty table gives no files; other columns are ignored. A task that is run
@@ -106,6 +109,7 @@ def write_token_files(
         encoder = worker_encoder(vocabulary.value)
         storage, root = open_storage(folder)
         storage.create_dir(root, recursive=True)
+        id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else "<u4"
         part, number, file = TaskContext.get().partitionId(), 0, None
 
         def finished(file: _TokenFile) -> pa.RecordBatch:
@@ -116,11 +120,11 @@ def write_token_files(
 
         for block in text_blocks(batches):
             ids, counts = encoder.encode(block["text"])
-            ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
+            ids = np.insert(ids, np.cumsum(counts), end_id)
             ends = np.cumsum(counts + 1)
             for doc_id, first, last in zip(block["doc_id"].to_pylist(), (ends - counts - 1).tolist(), ends.tolist()):
                 if file is None:
-                    file = _TokenFile(storage, f"{root}/tokens-{part:05d}-{number:05d}-{uuid.uuid4().hex}.records")
+                    file = _TokenFile(storage, f"{root}/tokens-{part:05d}-{number:05d}-{uuid.uuid4().hex}.records", id_type)
                 file.add(doc_id, ids[first:last])
                 if file.offsets[-1] >= file_bytes:
                     yield finished(file)
@@ -145,9 +149,9 @@ def write_token_files(
 
 
 def _record(content: bytes, file_start: int) -> tuple:
-    known, doc_id, before = _CONTENT.unpack_from(content)
-    ids = content[_CONTENT.size :]
-    return doc_id if known else None, file_start + before, len(ids) // 4, ids
+    known, width, doc_id, before = _CONTENT.unpack_from(content)
+    ids = np.frombuffer(content, f"<u{width}", offset=_CONTENT.size).astype("<u4")
+    return doc_id if known else None, file_start + before, len(ids), ids.tobytes()
 
 
 def _in_batches(records: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -74,6 +74,7 @@ class WordEncoder:
     def __init__(self, vocabulary: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         described = json.loads(vocabulary)
         self._parts = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._special = [token["content"] for token in described["added_tokens"]]

@@ -40,6 +40,8 @@ def test_files_give_back_every_document_in_order(spark, vocabulary):
 
     shuffled = token_files.read_shuffled(files, seed=1).collect()
     assert sorted(shuffled, key=lambda r: r.start) == found
+    wide = token_files.write_token_files(docs, vocabulary, workspace(spark, "tokens"), end_id=1 << 20)
+    assert {np.frombuffer(r.ids, "<u4")[-1] for r in token_files.read_token_files(wide).collect()} == {1 << 20}
     assert shuffled == token_files.read_shuffled(files, seed=1).collect() != token_files.read_shuffled(files, seed=2).collect()
 
 
