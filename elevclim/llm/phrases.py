@@ -33,11 +33,22 @@ SCORE_SCALE = 1_000_000
 BLOCK_BYTES = 8 << 20
 
 _KINDS = byte_kinds(WORD, gap=b" \t", piece=b".,;:!?\n\v\f\r")
-_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64())])
+_COUNTED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("f", pa.int64()), ("followers", pa.string())])
 
 
-def count_in_texts(texts: pa.Array, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The phrases of one word, of two words and so on, each once and in order, with their counts."""
+def _with_followers(words: pa.Array, heads: int, longer: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Per head, the words that follow it, joined by spaces; a count above 1 stands after a tab."""
+    followers = words.take(longer % len(words))
+    counted = pc.binary_join_element_wise(followers, pa.array(counts).cast(pa.string()).cast(pa.binary()), b"\t")
+    ends = np.searchsorted(longer // len(words), np.arange(heads + 1)).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(ends, pc.if_else(counts > 1, counted, followers)), b" ")
+
+
+def count_in_texts(texts: pa.Array, max_words: int) -> Iterator[tuple[pa.Array, np.ndarray, pa.Array]]:
+    """The phrases of one word, of two words and so on, each once and in order, with their counts.
+
+    Those of ``max_words`` words are not listed. They are the followers of those one word shorter.
+    """
     cut = cut_words(texts, _KINDS)
     coded = cut.words.dictionary_encode()
     order = pc.sort_indices(coded.dictionary).to_numpy()
@@ -45,8 +56,7 @@ def count_in_texts(texts: pa.Array, max_words: int) -> Iterator[tuple[pa.Array,
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     word = place[coded.indices.to_numpy()]
-    phrases = words
-    yield phrases, np.bincount(word, minlength=len(words))
+    phrases, counts = words, np.bincount(word, minlength=len(words))
     starts, phrase = np.arange(len(word)), word
     for n in range(1, max_words):
         # A phrase grows by the word after it, if that lies in the same piece.
@@ -55,39 +65,50 @@ def count_in_texts(texts: pa.Array, max_words: int) -> Iterator[tuple[pa.Array,
         fits = cut.pieces[starts] == cut.pieces[starts + n]
         starts, phrase = starts[fits], phrase[fits]
         longer = phrase * len(words) + word[starts + n]
-        if n + 1 < max_words:
-            longer, phrase, counts = np.unique(longer, return_inverse=True, return_counts=True)
+        if n + 1 == max_words:
+            yield phrases, counts, _with_followers(words, len(phrases), *np.unique(longer, return_counts=True))
         else:
-            longer, counts = np.unique(longer, return_counts=True)
-        if not len(longer):
-            return
-        phrases = pc.binary_join_element_wise(phrases.take(longer // len(words)), words.take(longer % len(words)), b" ")
-        yield phrases, counts
+            yield phrases, counts, pa.nulls(len(phrases), pa.binary())
+            longer, phrase, counts = np.unique(longer, return_inverse=True, return_counts=True)
+            phrases = pc.binary_join_element_wise(phrases.take(longer // len(words)), words.take(longer % len(words)), b" ")
 
 
 def count_phrases(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase`` (words joined by a space) and ``f``, its occurrences in all texts.
 
-    Phrases below ``min_count`` are left out. The empty phrase of a language counts its words. Counts
-    are added up per block of text before they are shuffled.
+    Phrases below ``min_count`` are left out. The empty phrase of a language counts its words.
+
+    Counts are added up per block of text before they are shuffled. The longest phrases travel with their
+    first words, as most of them can be dropped unseen: they are no more frequent than these.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, n_bytes=BLOCK_BYTES):
             for lang in block["lang"].unique():
                 texts = block["text"].filter(pc.equal(block["lang"], lang))
-                for n, (phrases, counts) in enumerate(count_in_texts(texts, max_words)):
+                for n, (phrases, counts, followers) in enumerate(count_in_texts(texts, max_words)):
                     if not n:
-                        yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([counts.sum()])], schema=_COUNTED)
-                    columns = [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts)]
+                        columns = [pa.array([lang]), pa.array([""]), pa.array([counts.sum()]), pa.nulls(1, pa.string())]
+                        yield pa.RecordBatch.from_arrays(columns, schema=_COUNTED)
+                    columns = [pa.repeat(lang, len(counts)), phrases.cast(pa.string()), pa.array(counts), followers.cast(pa.string())]
                     found = pa.RecordBatch.from_arrays(columns, schema=_COUNTED)
                     for first in range(0, len(found), 100_000):
                         yield found.slice(first, 100_000)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string"))
-    # Few rows of a task are equal now: they are shuffled first and then added up once.
-    counted = texts.mapInArrow(run, "lang string, phrase string, f bigint").repartition("lang", "phrase")
-    return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) | (F.col("phrase") == ""))
+    sent = texts.mapInArrow(run, "lang string, phrase string, f bigint, followers string").repartition("lang", "phrase")
+    total = F.sum("f").over(Window.partitionBy("lang", "phrase"))
+    frequent = sent.withColumn("total", total).where((F.col("total") >= min_count) | (F.col("phrase") == ""))
+    # The phrase itself is the entry without a follower. Both steps keep the rows where the shuffle put them.
+    entries = frequent.select(
+        "lang", "phrase", "f", F.explode(F.expr("concat(array(''), coalesce(split(nullif(followers, ''), ' '), array()))")).alias("entry")
+    )
+    each = entries.select(
+        "lang", "phrase", F.substring_index("entry", "\t", 1).alias("follower"),
+        F.expr("if(entry = '', f, coalesce(cast(get(split(entry, '\t'), 1) as bigint), 1))").alias("f"),
+    )
+    counted = each.groupBy("lang", "phrase", "follower").agg(F.sum("f").alias("f")).where((F.col("f") >= min_count) | (F.col("phrase") == ""))
+    return counted.select("lang", F.expr("if(follower = '', phrase, concat(phrase, ' ', follower))").alias("phrase"), "f")
 
 
 def with_part_counts(phrases: DataFrame, order: str, name: str, max_words: int) -> DataFrame:
