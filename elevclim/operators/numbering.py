@@ -34,3 +34,26 @@ def number_rows(df: DataFrame, order: Sequence[str], buckets: Sequence[Column |
         .withColumn(id_col, (F.col("_offset") + F.col("_pos")).cast("long"))
         .drop("_pos", "_offset", *bucket_names)
     )
+
+
+def number_counted(df: DataFrame, order: Sequence[str], buckets: Sequence[Column | str], id_col: str = "id",
+                   at_once: int = 10_000) -> DataFrame:
+    """Give the rows of ``df``, whose columns are ``order``, ids 1..n in ascending order.
+
+    Equal rows are counted before anything is ordered, and each run of them takes successive ids. So a
+    table of mostly equal rows is numbered as fast as its distinct rows. The ids of a run are written out
+    in blocks of ``at_once``. ``buckets`` are as in :func:`number_rows`.
+    """
+    names = [f"_bucket{i}" for i in range(len(buckets))]
+    keys = [(F.col(b) if isinstance(b, str) else b).alias(n) for b, n in zip(buckets, names)]
+    runs = df.groupBy(*order).agg(F.count(F.lit(1)).alias("_n")).select("*", *keys)
+    within = Window.partitionBy(*names).orderBy(*order)
+    placed = runs.withColumn("_last", F.sum("_n").over(within))
+    sizes = placed.groupBy(*names).agg(F.max("_last").alias("_size"))
+    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*[F.col(n).alias(f"{n}_") for n in names], F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    same = [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names]
+    first = F.col("_offset") + F.col("_last") - F.col("_n") + 1
+    ranged = placed.join(offsets, same).select(*order, first.alias("_first"), (first + F.col("_n") - 1).alias("_end"))
+    blocks = ranged.select(*order, "_end", F.explode(F.sequence("_first", "_end", F.lit(at_once).cast("long"))).alias("_block"))
+    return blocks.select(F.explode(F.sequence("_block", F.least(F.col("_block") + at_once - 1, F.col("_end")))).alias(id_col), *order)

@@ -30,9 +30,11 @@ def write_daily_years(readings: DataFrame, stations: DataFrame, out: str) -> Non
     """Ingest all ``readings`` into ``out``, one folder per year, in place of any earlier table.
 
     Readings with invalid dates are set aside in ``<out>_bad_dates``. The years are recorded as
-    complete beside ``out``.
+    complete beside ``out``. No year counts as complete from the moment the old table is replaced until
+    the new one stands, so that a run which stops midway can be finished by :func:`resume_daily`.
     """
     spark = readings.sparkSession
+    mark_years_done(spark, out, [], mode="overwrite")
     quarantine_bad_dates(readings, out.rstrip("/") + "_bad_dates")
     files.write_daily(daily_from_readings(readings, stations), out, whole=True)
     mark_years_done(spark, out, [int(y) for y in files.partition_values(spark, out, "year")], mode="overwrite")

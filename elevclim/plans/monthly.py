@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from elevclim.operators.normals import annual_means, metrics_to_long, with_period
 from elevclim.operators.day_sums import StationDaySums, readings_to_sums, sums_to_daily
-from elevclim.operators.readings import attach_stations, monthly_rollup
+from elevclim.operators.readings import attach_stations, monthly_rollup, station_keys
 from elevclim.plans import common
 from elevclim.session import cut_lineage, workspace
 from elevclim.settings import METRICS
@@ -18,6 +18,9 @@ from elevclim.plans.sql_common import CATALOGUE_VIEWS, DAILY_VIEWS, MONTHLY_VIEW
 
 MONTHLY_KEY = ["id", "year", "month"]
 
+# The station ids and elevations that stored tables were built with lie beside their station-day sums.
+CATALOGUE_SUFFIX = "_catalogue"
+
 
 def publish_monthly(spark: SparkSession, daily_path: str, out: str, url: str | None = None,
                     table: str = "monthly", properties: dict | None = None) -> DataFrame:
@@ -58,6 +61,36 @@ def jdbc_monthly_roundtrip(spark: SparkSession, root: str, url: str, table: str
     return jdbc.read_table_ranges(spark, url, table, "id", lower, upper, partitions, properties)
 
 
+def build_from_readings(spark: SparkSession, stations: DataFrame, readings: DataFrame, sums_path: str,
+                        daily_path: str, monthly_path: str) -> None:
+    """Build the station-day sums, the daily and the monthly folder from ``readings``, in place of earlier
+    ones, so that :func:`merge_late_readings` can add to them."""
+    StationDaySums(spark, sums_path).replace(readings_to_sums(readings))
+    rebuild_from_sums(spark, stations, sums_path, daily_path, monthly_path)
+
+
+def rebuild_from_sums(spark: SparkSession, stations: DataFrame, sums_path: str, daily_path: str,
+                      monthly_path: str) -> None:
+    """Replace the daily and monthly folders by those of ``stations``, without reading the readings again."""
+    files.write_daily(StationDaySums(spark, sums_path).daily(stations), daily_path, whole=True)
+    files.write_partitioned(monthly_rollup(files.read_daily(spark, daily_path)), monthly_path, "year", whole=True)
+    # Written last: a rebuild that stops midway is done again.
+    common.save(station_keys(stations), sums_path.rstrip("/") + CATALOGUE_SUFFIX)
+
+
+def follow_catalogue(spark: SparkSession, stations: DataFrame, sums_path: str, daily_path: str,
+                     monthly_path: str) -> bool:
+    """Make the stored tables those of ``stations`` if ids or elevations have changed since they were
+    built. Returns whether they had."""
+    path, keys = sums_path.rstrip("/") + CATALOGUE_SUFFIX, station_keys(stations)
+    if files.path_exists(spark, path):
+        stored = spark.read.parquet(path)
+        if stored.exceptAll(keys).isEmpty() and keys.exceptAll(stored).isEmpty():
+            return False
+    rebuild_from_sums(spark, stations, sums_path, daily_path, monthly_path)
+    return True
+
+
 def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings: DataFrame, sums_path: str,
                         daily_path: str, monthly_path: str, merge_id: str) -> DataFrame:
     """Merge ``new_readings`` into stored daily and monthly folders (year-partitioned) and the
@@ -69,15 +102,18 @@ def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings:
     holding them are rolled up again; every other row of a touched year is kept as stored.
     Folders are replaced year by year through staging copies. ``merge_id`` names this set of new
     readings in a folder name: a retried merge whose staging is complete is replayed, not added again.
+    If the catalogue has changed since the tables were built, they are first brought in line with it.
     Returns the monthly table.
     """
+    follow_catalogue(spark, stations, sums_path, daily_path, monthly_path)
     sums = StationDaySums(spark, sums_path)
     batch = cut_lineage(readings_to_sums(new_readings))
     touched = attach_stations(batch, stations).select("id", "date", "year", "month")
     years = [r["year"] for r in touched.select("year").distinct().collect()]
-    if not years:
-        return spark.read.parquet(monthly_path).select(*schemas.MONTHLY.fieldNames())
+    # Also the sums of stations that the catalogue does not list yet: they may join it later.
     sums.merge(batch, merge_id)
+    if not years:
+        return files.read_monthly(spark, monthly_path)
 
     touched_days = touched.select("id", "date")
     current = sums.read().filter(F.col("year").isin(years))
@@ -91,12 +127,12 @@ def merge_late_readings(spark: SparkSession, stations: DataFrame, new_readings:
     months = touched.select("id", "year", "month").distinct()
     daily_now = files.read_daily(spark, daily_path).filter(F.col("year").isin(years))
     rolled = monthly_rollup(daily_now.join(months, MONTHLY_KEY, "left_semi"))
-    old_monthly = spark.read.parquet(monthly_path).filter(F.col("year").isin(years)).select(*schemas.MONTHLY.fieldNames())
+    old_monthly = files.read_monthly(spark, monthly_path).filter(F.col("year").isin(years))
     new_monthly = old_monthly.join(months, MONTHLY_KEY, "left_anti").unionByName(rolled)
     staging_m = workspace(spark, "monthly-merge")
     files.write_partitioned(new_monthly, staging_m, "year")
     files.write_partitioned(spark.read.parquet(staging_m).select(*schemas.MONTHLY.fieldNames()), monthly_path, "year")
-    return spark.read.parquet(monthly_path).select(*schemas.MONTHLY.fieldNames())
+    return files.read_monthly(spark, monthly_path)
 
 
 def cutoff_micros(text: str) -> int:
@@ -117,9 +153,7 @@ def merge_late_observations(spark: SparkSession, root: str, cutoff: str = "2010-
     daily_path = workspace(spark, "daily")
     monthly_path = workspace(spark, "monthly")
     sums_path = workspace(spark, "day-sums")
-    StationDaySums(spark, sums_path).replace(readings_to_sums(early))
-    files.write_daily(sums_to_daily(spark.read.parquet(f"{sums_path}/sums"), stations), daily_path)
-    files.write_partitioned(monthly_rollup(files.read_daily(spark, daily_path)), monthly_path, "year")
+    build_from_readings(spark, stations, early, sums_path, daily_path, monthly_path)
     return merge_late_readings(spark, stations, late, sums_path, daily_path, monthly_path, f"from-{cutoff_micros(cutoff)}")
 
 

@@ -14,6 +14,7 @@ STATION_LINES = "station_lines"
 RASTER_STRIPS = "raster_strips"
 ZONE_VERTICES = "zone_vertices"
 STATE_NAMES = "state_names"
+RASTER_FILES = "raster_files"
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,3 +43,7 @@ def read_zone_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 def read_state_names(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, STATE_NAMES).select("state", "state_name")
+
+
+def read_raster_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, RASTER_FILES).select("path", "content")

@@ -3,18 +3,33 @@
 
 import pytest
 
-from elevclim.plans import catalogue, dashboard, extremes, grid, ingest, models, monthly, normals, readings_reports, refresh, surfaces, trends
+from elevclim.plans import (
+    catalogue,
+    dashboard,
+    extremes,
+    grid,
+    ingest,
+    models,
+    monthly,
+    normals,
+    readings_reports,
+    refresh,
+    station_records,
+    surfaces,
+    trends,
+    upkeep,
+)
 from elevclim.streaming import jobs as streaming_jobs
 from tests.compare import assert_same_rows
 
 ORDERED = {"list_states", "seasonal_profile", "elevation_profile"}
 SLOW = {"stream_arrivals_by_day", "stream_daily_upsert", "stream_monthly_cutoff", "merge_late_observations",
-        "build_surfaces", "cell_surface_wide", "climate_refresh", "daily_csv_roundtrip"}
+        "build_surfaces", "cell_surface_wide", "climate_refresh", "incremental_refresh", "daily_csv_roundtrip"}
 
 
 def _cases():
     for module in (catalogue, ingest, readings_reports, monthly, normals, models, grid, surfaces, dashboard, refresh,
-                   trends, extremes, streaming_jobs):
+                   trends, extremes, station_records, upkeep, streaming_jobs):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[:-4].lower()
