@@ -35,20 +35,37 @@ _ASIDES = set("nav footer aside form menu dialog".split())
 LITTLE_TEXT = 0.1
 _DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 _DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
+    r"(?:^|[\s_-])(ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|popup|modal|newsletter|"
     r"subscribe|sidebar|side|widget|nav|navbar|navigation|menu|breadcrumbs?|pagination|footer|masthead|share|sharing|"
-    r"social|related|recommended|comments?|disqus|replies|respond|login|signup)(?:$|[\s_-])",
+    r"social|related|recommended|comments?|disqus|replies|respond|login|signup)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Words that stand beside such names where they mean a part of the page. Beside other words they may well be
+# the subject of a section, as in "side-effects" or "related-work".
+_PART_WORDS = set(
+    "area articles bar block body bottom box buttons col column container content count footer form group header "
+    "heading icons inner item items left link links list main message more news outer overlay panel post posts right "
+    "row section slot stories text thread title top unit wrap wrapper".split()
+)
+# A section of an article whose name leaves doubt goes if this part of its text is links.
+MOSTLY_LINKS = 0.5
 # An element of these ends an open element of the same group, as end tags may be left out.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _SCOPES = {"ul", "ol", "dl", "table", "select", "div", "section", "article", "body"}
 _CONTAINERS = {"article", "main", "section", "div", "td", "body"}
 
 
-def _has_dropped_name(attrs: list[tuple[str, str | None]]) -> bool:
+def _dropped_name(attrs: list[tuple[str, str | None]]) -> str:
+    """Whether class or id name an aside: ``sure``, ``doubtful`` or, if not, empty."""
     found = dict(attrs)
-    return bool(_DROPPED_NAMES.search(f"{found.get('class') or ''} {found.get('id') or ''}"))
+    names = f"{found.get('class') or ''} {found.get('id') or ''}"
+    if not _DROPPED_NAMES.search(names):
+        return ""
+    for name in names.split():
+        others, dropped = _DROPPED_NAMES.subn("", name)
+        if dropped and all(word in _PART_WORDS or word.isdigit() for word in re.split("[_-]+", others.lower()) if word):
+            return "sure"
+    return "doubtful"
 
 
 @dataclass
@@ -56,13 +73,15 @@ class _Element:
     tag: str
     container: int
     dropped: bool
+    linked: bool
 
 
 class PageLines(HTMLParser):
     """Collects a page's lines with, for each, its tags and the innermost container it lies in.
 
     Container 0 is the page; ``outer`` and ``kinds`` hold each container's parent and tag. ``asides`` are
-    containers that look like menus, notices and the like, ``marked`` those marked as articles.
+    containers that look like menus, notices and the like, ``marked`` those marked as articles. ``doubtful``
+    are asides within an article that only their names make so; ``links`` counts each line's characters in links.
     """
 
     def __init__(self) -> None:
@@ -74,6 +93,9 @@ class PageLines(HTMLParser):
         self.outer, self.kinds = [0], [""]
         self.asides: set[int] = set()
         self.marked: set[int] = set()
+        self.doubtful: set[int] = set()
+        self.links: list[int] = []
+        self._linked = 0
         self._open: list[_Element] = []
         self._text: list[str] = []
         self._tags = 0
@@ -86,21 +108,29 @@ class PageLines(HTMLParser):
             self.within.append(self._open[-1].container if self._open else 0)
             block = next((e.tag for e in reversed(self._open) if e.tag not in _INLINE), "")
             self.titles.append(block == "h1")
+            self.links.append(self._linked)
             self._tags = 0
-        self._text = []
+        self._text, self._linked = [], 0
 
     def _close(self, at: int) -> None:
         if any(e.tag not in _INLINE for e in self._open[at:]):
             self._end_line()
         del self._open[at:]
 
-    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _ASIDES or (tag == "header" and all(e.tag not in ("article", "main") for e in self._open)):
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
+    def _in_article(self) -> bool:
+        return any(e.tag in ("article", "main") for e in self._open)
+
+    def _aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
+        """Whether an element looks like an aside: ``sure``, ``doubtful`` (only within an article) or empty."""
+        if tag in _ASIDES or (tag == "header" and not self._in_article()):
+            return "sure"
+        if tag in ("html", "body", "article", "main") or not attrs:
+            return ""
         found = dict(attrs)
-        return (found.get("role") or "").lower() in _DROPPED_ROLES or _has_dropped_name(attrs) or "hidden" in found
+        if (found.get("role") or "").lower() in _DROPPED_ROLES or "hidden" in found:
+            return "sure"
+        named = _dropped_name(attrs)
+        return named if named != "doubtful" or self._in_article() else "sure"
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self._tags += 1
@@ -110,17 +140,20 @@ class PageLines(HTMLParser):
         elif tag == "br":
             self._text.append(" ")
         if tag not in _VOID:
-            container, dropped = (self._open[-1].container, self._open[-1].dropped) if self._open else (0, False)
-            aside = self._is_aside(tag, attrs)
+            outer = self._open[-1] if self._open else _Element("", 0, False, False)
+            container, aside = outer.container, self._aside(tag, attrs)
             if tag in _CONTAINERS or (aside and tag not in _INLINE):
                 self.outer.append(container)
                 self.kinds.append(tag)
                 container = len(self.kinds) - 1
                 if aside:
                     self.asides.add(container)
-                elif tag in ("article", "main") and not _has_dropped_name(attrs):
+                    if aside == "doubtful":
+                        self.doubtful.add(container)
+                elif tag in ("article", "main") and not _dropped_name(attrs):
                     self.marked.add(container)
-            self._open.append(_Element(tag, container, dropped or tag in _DROPPED or (aside and tag in _INLINE)))
+            dropped = outer.dropped or tag in _DROPPED or (aside == "sure" and tag in _INLINE)
+            self._open.append(_Element(tag, container, dropped, outer.linked or tag == "a"))
 
     def _end_implied(self, tag: str) -> None:
         """A block ends an open paragraph with its inline elements; items end the item before."""
@@ -148,6 +181,8 @@ class PageLines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1].dropped):
             self._text.append(data)
+            if self._open and self._open[-1].linked:
+                self._linked += len(data)
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Sections of unknown kinds, such as ``<![x[``, are comments up to the next ``>``."""
@@ -206,6 +241,9 @@ def drop_asides(page: PageLines) -> None:
     sizes = rich_sizes(page.lines, page.tags)
     held = _held(page, page.within, sizes)
     asides = set(page.asides)
+    if page.doubtful:
+        texts, links = (_held(page, page.within, np.array(n, float)) for n in (list(map(len, page.lines)), page.links))
+        asides -= {c for c in page.doubtful if links[c] < MOSTLY_LINKS * texts[c]}
     # A short article beside long comments may not count as rich, so all text outside of asides counts.
     texts = list(map(len, page.lines))
     marked = [c for c, size in enumerate(_held(page, page.within, np.array(texts, float))) if size and c in page.marked]
