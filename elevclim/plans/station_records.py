@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from elevclim.functions.calendar import period_of
+from elevclim.operators.nearest import compare_with_nearest
 from elevclim.operators.normals import annual_means, metrics_to_long, with_period
 from elevclim.operators.readings import clean_daily
 from elevclim.plans import common, ingest
@@ -21,6 +22,8 @@ FLAT = 1e-9
 # Latitude and longitude of a box of the gridded series, in degrees.
 BOX_DEGREES = 5
 BASE_PERIOD = period_label(*PERIODS[2])
+# Stations that a reading is compared with.
+NEIGHBOURS = 5
 # Days before and after a day that share its season.
 SEASON_DAYS = 2
 
@@ -195,6 +198,25 @@ def warm_day_shares(spark: SparkSession, root: str) -> DataFrame:
     return unusual_days(clean_daily(tables.read_observations(spark, root), common.stations(spark, root)))
 
 
+def neighbour_check(spark: SparkSession, root: str, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Each validated daily temperature beside those of the nearest stations on the same day: a large
+    difference points to a wrong reading that carries no quality flag.
+
+    Departures from the station's own normals are compared, so that height and season don't matter.
+    """
+    stations = common.stations(spark, root)
+    daily = clean_daily(tables.read_observations(spark, root), stations)
+    long = with_period(daily.select("id", "date", "year", "month", "tmax", "tmin")).unpivot(
+        ["id", "date", "month", "period"], ["tmax", "tmin"], "metric", "value"
+    )
+    normals = common.month_normals(spark, root).withColumnRenamed("value", "normal")
+    departures = long.where("value is not null").join(normals, ["metric", "id", "month", "period"])
+    placed = departures.join(stations.select("id", "latitude", "longitude"), "id").select(
+        "metric", "id", "date", "value", (F.col("value") - F.col("normal")).alias("departure"), "latitude", "longitude"
+    )
+    return compare_with_nearest(placed, neighbours).drop("latitude", "longitude")
+
+
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.
 
 _MONTHS = with_views(CATALOGUE_VIEWS, DAILY_VIEWS, MONTHLY_VIEWS)
@@ -276,3 +298,26 @@ SELECT a.id, period, elevation, count(tmax) AS tmax_days,
        count(tmin) AS tmin_days,
        count(*) FILTER (tmin < lows[(len(lows) + 9) // 10]) AS cold_nights, cold_nights / nullif(tmin_days, 0) AS cold_share
 FROM days a JOIN season s ON s.id = a.id AND s.d = a.d GROUP BY a.id, period, elevation"""
+
+NEIGHBOUR_CHECK_SQL = _MONTHS + f"""
+, clean AS ({ingest.DAILY_CLEAN_SQL}),
+departures AS (
+  SELECT c.metric, c.id, c.date, c.value, c.value - n.value AS departure, radians(s.latitude) AS lat, radians(s.longitude) AS lon
+  FROM (SELECT 'tmax' AS metric, id, date, year, month, tmax AS value FROM clean
+        UNION ALL SELECT 'tmin', id, date, year, month, tmin FROM clean) c
+  JOIN periods p ON c.year BETWEEN p.first_year AND p.last_year JOIN stations s ON s.id = c.id
+  JOIN month_normals n ON n.metric = c.metric AND n.id = c.id AND n.month = c.month AND n.period = p.period
+  WHERE c.value IS NOT NULL
+),
+pairs AS (
+  SELECT a.metric, a.id, a.date, b.departure, b.id AS other,
+         2 * 6371 * asin(sqrt(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2))) AS km
+  FROM departures a JOIN departures b ON a.metric = b.metric AND a.date = b.date AND a.id <> b.id
+),
+near AS (
+  SELECT metric, id, date, count(*) AS neighbours, max(km) AS reach_km, median(departure) AS middle
+  FROM (SELECT *, row_number() OVER (PARTITION BY metric, id, date ORDER BY km, other) AS place FROM pairs) WHERE place <= 5 GROUP BY ALL
+)
+SELECT d.metric, d.id, d.date, d.value, d.departure, CAST(coalesce(n.neighbours, 0) AS INTEGER) AS neighbours, n.reach_km,
+       d.departure - n.middle AS difference
+FROM departures d LEFT JOIN near n ON n.metric = d.metric AND n.id = d.id AND n.date = d.date"""
