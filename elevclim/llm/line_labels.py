@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,8 @@ MIN_CONTENT_SHARE = 0.5
 
 # Documents with known quality that the line labeller is trained on.
 TRAINING_DOCUMENTS = 2000
+# Lines of such a document that are learned from: all, or this many in a row of a longer one.
+TRAINING_LINES = 2000
 
 _VERDICT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -182,8 +185,15 @@ def _expected(emitted: np.ndarray, step: np.ndarray) -> tuple[np.ndarray, np.nda
     return single, (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Train on at most ``max_documents`` documents with known ``quality`` (0 or 1), picked by hash."""
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_lines: int = TRAINING_LINES
+) -> LineModel:
+    """Train on at most ``max_documents`` documents with known ``quality`` (0 or 1), picked by hash.
+
+    Of a document with more than ``max_lines`` lines, as many in a row are used, from a line that the hash of
+    its text picks. So the driver gets at most ``max_documents`` times ``max_lines`` lines. Of rows that
+    share an id, the first text counts.
+    """
     picked = (
         labels.where("doc_id is not null and quality in (0, 1)")
         .select("doc_id", "quality")
@@ -193,12 +203,19 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = TRAI
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [float(x) for line, seen in zip(*_lines(t)) for x in line_features(line, seen)])
+        def of_text(text: str) -> list[float]:
+            lines = list(zip(*_lines(text)))
+            first = crc32(text.encode()) % max(1, len(lines) - max_lines + 1)
+            return [float(x) for line, seen in lines[first : first + max_lines] for x in line_features(line, seen)]
+
+        return texts.map(of_text)
 
     rows = (
         docs.where("text is not null")
         .select("doc_id", "text")
         .join(F.broadcast(picked), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", features("text").alias("found"))
         .collect()
     )

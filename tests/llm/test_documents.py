@@ -89,6 +89,14 @@ def test_trained_models_tell_held_out_documents_apart(spark):
     assert {r.score for r in no_evidence.collect()} == {0.5}
 
 
+def test_long_and_repeated_documents_teach_a_bounded_part(spark, monkeypatch):
+    rows = [(1, "\n".join(f"line {i} of many" for i in range(500))), (2, "short\ntext"), (2, "short\nother"), (2, None)]
+    docs, seen = spark.createDataFrame(rows, "doc_id long, text string"), []
+    monkeypatch.setattr(line_labels, "train", lambda sequences: seen.extend(sequences))
+    line_labels.fit_line_model(docs, docs.selectExpr("doc_id", "1 as quality").distinct(), max_lines=40)
+    assert sorted(len(lines) for lines, _ in seen) == [2, 40]
+
+
 def test_pieces_hold_every_token_once(docs):
     from tokenizers import Tokenizer
 
