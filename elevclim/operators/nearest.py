@@ -59,15 +59,19 @@ def compare_with_nearest(departures: DataFrame, count: int) -> DataFrame:
     """
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in departures.schema)}, neighbours int, reach_km double, difference double"
 
-    def compared(day: pa.Table) -> pa.RecordBatch:
-        latitude, longitude, departure = (day[name].to_numpy() for name in ("latitude", "longitude", "departure"))
-        places, km = nearest(latitude, longitude, count)
-        found = places.shape[1]
-        reach, difference = (pa.nulls(len(day), pa.float64()),) * 2
-        if found:
-            reach, difference = pa.array(km[:, -1]), pa.array(departure - np.median(departure[places], axis=1))
-        columns = [*(column.combine_chunks() for column in day.columns), pa.array(np.full(len(day), found, np.int32)), reach, difference]
-        return pa.RecordBatch.from_arrays(columns, [*day.column_names, "neighbours", "reach_km", "difference"])
+    def compared(rows: pa.Table, starts: list[int]) -> pa.RecordBatch:
+        """The rows of whole dates, each date and metric from one of ``starts`` on."""
+        latitude, longitude, departure = (rows[name].to_numpy() for name in ("latitude", "longitude", "departure"))
+        found, reach, difference = np.zeros(len(rows), np.int32), np.full(len(rows), np.nan), np.full(len(rows), np.nan)
+        for first, last in zip(starts, [*starts[1:], len(rows)]):
+            if last - first > 1:
+                day = slice(first, last)
+                places, km = nearest(latitude[day], longitude[day], count)
+                found[day], reach[day] = places.shape[1], km[:, -1]
+                difference[day] = departure[day] - np.median(departure[day][places], axis=1)
+        columns = [*(column.combine_chunks() for column in rows.columns), pa.array(found)]
+        columns += [pa.array(values, mask=found == 0) for values in (reach, difference)]
+        return pa.RecordBatch.from_arrays(columns, [*rows.column_names, "neighbours", "reach_km", "difference"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -78,11 +82,11 @@ def compare_with_nearest(departures: DataFrame, count: int) -> DataFrame:
             rows = pa.concat_tables([held, rows]) if held else rows
             date, metric = rows["date"].cast(pa.int32()).to_numpy(), rows["metric"].combine_chunks().dictionary_encode().indices.to_numpy()
             starts = [0, *(np.flatnonzero((np.diff(date) != 0) | (np.diff(metric) != 0)) + 1).tolist()]
-            for first, last in zip(starts, starts[1:]):
-                yield compared(rows.slice(first, last - first))
             # The last date may go on in the next batch.
+            if len(starts) > 1:
+                yield compared(rows.slice(0, starts[-1]), starts[:-1])
             held = rows.slice(starts[-1])
         if held:
-            yield compared(held)
+            yield compared(held, [0])
 
     return departures.repartition("date").sortWithinPartitions("date", "metric", "id").mapInArrow(run, schema)
