@@ -80,28 +80,6 @@ def test_sections_are_judged_by_their_text(name):
     assert html_text.main_text(page) == "\n\n".join([*paragraphs[:2], "Section", paragraphs[2]])
 
 
-@pytest.mark.parametrize("name", ['id="side-effects"', 'id="related-work"', 'id="share-capital"', 'class="social-history"', "class=plain"])
-def test_sections_are_judged_by_their_text(name):
-    """Sections of an article stay whatever they are called; menus, notices and comments in it go."""
-    paragraphs = [f"Paragraph {i} has quite a few words to say, so that it counts as text." for i in range(4)]
-    section = f"<section {name}><h2>Section</h2><p>{paragraphs[2]}</p></section>"
-    links = "<div class=related-reading><a href=x>Another long story about this</a> <a href=y>And yet another story</a></div>"
-    others = f"<div class='share-buttons'>Tell your friends</div><div class=cookie-notice>{paragraphs[3]}</div><div id=comments>{paragraphs[3]}</div>"
-    page = f"<nav><a>Home</a></nav><article><p>{paragraphs[0]}</p><p>{paragraphs[1]}</p>{section}{links}{others}</article>"
-    assert html_text.main_text(page) == "\n\n".join([*paragraphs[:2], "Section", paragraphs[2]])
-
-
-@pytest.mark.parametrize("name", ['id="side-effects"', 'id="related-work"', 'id="share-capital"', 'class="social-history"', "class=plain"])
-def test_sections_are_judged_by_their_text(name):
-    """Sections of an article stay whatever they are called; menus, notices and comments in it go."""
-    paragraphs = [f"Paragraph {i} has quite a few words to say, so that it counts as text." for i in range(4)]
-    section = f"<section {name}><h2>Section</h2><p>{paragraphs[2]}</p></section>"
-    links = "<div class=related-reading><a href=x>Another long story about this</a> <a href=y>And yet another story</a></div>"
-    others = f"<div class='share-buttons'>Tell your friends</div><div class=cookie-notice>{paragraphs[3]}</div><div id=comments>{paragraphs[3]}</div>"
-    page = f"<nav><a>Home</a></nav><article><p>{paragraphs[0]}</p><p>{paragraphs[1]}</p>{section}{links}{others}</article>"
-    assert html_text.main_text(page) == "\n\n".join([*paragraphs[:2], "Section", paragraphs[2]])
-
-
 def test_article_in_several_parts():
     lead, *others = [f"Paragraph {i} has quite a few words to say, so that it counts as text." for i in range(4)]
     long = "A very long paragraph goes on and on. " * 60
