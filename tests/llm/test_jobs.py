@@ -172,13 +172,15 @@ def test_packed_documents(spark, folder, no_rows):
 
 
 def test_embedding_neighbours_are_found_in_few_cells(spark, monkeypatch, no_rows):
-    """Vectors in clusters: most true neighbours are met although a query sees a tenth of the table."""
+    """Vectors in clusters: most true neighbours are met although a query sees a tenth of the table at most."""
+    measured, measure = [], vector_search.enough_vectors
+    monkeypatch.setattr(vector_search, "enough_vectors", lambda *given: measured.append(measure(*given)) or measured[-1])
+    monkeypatch.setattr(vector_search, "SHARD_QUERIES", 250)
     draw = np.random.default_rng(4)
     vectors = (draw.normal(size=(60, 16))[draw.integers(0, 60, 12_000)] + 0.3 * draw.normal(size=(12_000, 16))).astype(np.float32)
     stored = _store(spark, "vectors", embeddings=[(i, v.tolist(), 0) for i, v in enumerate(vectors)])
-    table = spark.read.parquet(f"{stored}/embeddings.parquet")
     found = defaultdict(list)
-    for row in vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, visited_share=0.1).orderBy("query_id", "rank").collect():
+    for row in vector_search.embedding_neighbours(spark, stored).orderBy("query_id", "rank").collect():
         found[row.query_id].append((row.vec_id, row.score))
     exact = vectors.astype(float)
     met = 0
@@ -189,7 +191,7 @@ def test_embedding_neighbours_are_found_in_few_cells(spark, monkeypatch, no_rows
         assert len(set(ids)) == 20 and query not in ids
         assert np.allclose([s for _, s in found[query]], scores[ids], rtol=0, atol=1e-9)
         met += len(set(ids) & set(np.argsort(-scores)[:20].tolist()))
-    assert met >= 0.9 * 600 * 20
+    assert met >= 0.9 * 600 * 20 and measured[0] <= 1200
     assert vector_search.embedding_neighbours(spark, no_rows).count() == 0
 
 

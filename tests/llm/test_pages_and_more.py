@@ -113,7 +113,7 @@ def test_neighbours_equal_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     odd = [(400, None), (420, [0.0] * 8), (440, [float("nan")] + [1.0] * 7), (460, [1.0]), (None, [1.0] * 8), (480, [None] * 8), rows[20]]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5).collect()
+    found = vector_search.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=5, recall=1.0).collect()
     assert len(found) == 20 * 5
     for query in range(0, 400, 20):
         scores = [(-round(float(vectors[query] @ vectors[i]), 9), i) for i in range(400) if i != query]
