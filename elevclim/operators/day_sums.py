@@ -8,6 +8,8 @@ code for every station, so that they stay right when the catalogue grows and ids
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,24 @@ def sums_to_daily(sums: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 class StationDaySums:
-    """A year-partitioned table of station-day sums that micro-batches upsert into.
+    """A table of station-day sums, in folders by time, that micro-batches upsert into.
+
+    A batch rewrites the folders it touches. ``folders`` names their columns: ``("year",)`` keeps the
+    files of a small archive few; with ``("year", "month")`` a large one rewrites single months when
+    readings come in late. A table keeps the layout that it was first written with.
 
-    A batch writes its merged station-days, for the years it touches, to the staging folder,
-    under its batch id; the staged years then replace the same years of the table
+    A batch writes its merged station-days, for the folders it touches, to the staging folder,
+    under its batch id; the staged folders then replace the same ones of the table
     (dynamic partition overwrite). A batch replayed after a failure, under the same id, finds
     its staging complete and only repeats the replacement, so no batch is counted twice. The next
     batch overwrites the staging, as only the last batch can be replayed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, folders: Sequence[str] = ("year",)):
         self.spark = spark
         self.root = root.rstrip("/")
         self.table = f"{self.root}/sums"
+        self.folders = list(folders)
 
     def read(self) -> DataFrame | None:
         if not path_exists(self.spark, self.table):
@@ -68,28 +75,30 @@ class StationDaySums:
         return self.spark.read.parquet(self.table)
 
     def replace(self, sums: DataFrame) -> None:
-        """Replace the whole table with ``sums`` (one folder per year)."""
-        sums.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(self.table)
+        """Replace the whole table with ``sums``."""
+        sums.hint("rebalance", *self.folders).write.mode("overwrite").partitionBy(*self.folders).parquet(self.table)
 
     def merge(self, batch_sums: DataFrame, batch_id: int | str) -> None:
         staging = f"{self.root}/staging"
         staged_batch = f"{staging}/batch_id={batch_id}"
         if not (path_exists(self.spark, f"{staging}/_SUCCESS") and path_exists(self.spark, staged_batch)):
-            # The batch is used twice (its years, then the merge): keep it for this call.
+            # The batch is used twice (its folders, then the merge): keep it for this call.
             batch_sums = batch_sums.persist()
             try:
-                years = [r["year"] for r in batch_sums.select("year").distinct().collect()]
-                if not years:
+                # Built from folder columns alone, the condition prunes the scan to the touched folders.
+                folder = F.concat_ws("/", *self.folders)
+                touched = [r[0] for r in batch_sums.select(folder).distinct().collect()]
+                if not touched:
                     return
                 current = self.read()
                 merged = batch_sums
                 if current is not None:
-                    merged = current.filter(F.col("year").isin(years)).unionByName(batch_sums)
-                merged_sums = add_sums(merged).hint("rebalance", "year").withColumn("batch_id", F.lit(str(batch_id)))
+                    merged = current.filter(folder.isin(touched)).unionByName(batch_sums)
+                merged_sums = add_sums(merged).hint("rebalance", *self.folders).withColumn("batch_id", F.lit(str(batch_id)))
                 (
                     merged_sums.write.mode("overwrite")
                     .option("partitionOverwriteMode", "static")
-                    .partitionBy("batch_id", "year")
+                    .partitionBy("batch_id", *self.folders)
                     .parquet(staging)
                 )
             finally:
@@ -98,7 +107,7 @@ class StationDaySums:
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
+            .partitionBy(*self.folders)
             .parquet(self.table)
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,14 +81,15 @@ def stream_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_daily(spark: SparkSession, folder: str, stations: DataFrame, out: str,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, folders: Sequence[str] = ("year",)) -> DataFrame:
     """Keep a daily table current from the readings of ``folder`` arriving as a stream.
 
     Each batch's readings on real days become station-day sums that are
     upserted into the stored sums, so late readings and corrections update their day however
-    late they come. Returns the daily table after everything available was processed.
+    late they come. ``folders`` is the layout of the stored sums (see :class:`StationDaySums`).
+    Returns the daily table after everything available was processed.
     """
-    sums = StationDaySums(spark, out)
+    sums = StationDaySums(spark, out, folders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", parse_day(F.col("date"))).filter(F.col("day").isNotNull())
@@ -109,16 +111,17 @@ def month_close(day: F.Column) -> F.Column:
 
 
 def monthly_with_cutoff(spark: SparkSession, folder: str, stations: DataFrame, out: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None, folders: Sequence[str] = ("year",)) -> DataFrame:
     """Monthly rows from streamed readings, closed a month after the month ends.
 
     A reading counts only when it arrives before its month closes; later readings are
     written to ``<out>/too_late`` and change nothing. After each batch, months that closed
     before the latest arrival seen so far are emitted to ``<out>/closed``: those that have closed
     since the batch before, and those that this batch adds readings to. The last emission of a
-    month holds (see :func:`closed_months`). Returns the monthly rows of all counting readings once everything available was processed.
+    month holds (see :func:`closed_months`). ``folders`` is the layout of the stored sums (see
+    :class:`StationDaySums`). Returns the monthly rows of all counting readings once everything available was processed.
     """
-    sums = StationDaySums(spark, out)
+    sums = StationDaySums(spark, out, folders)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         dated = batch.withColumn("day", parse_day(F.col("date"))).filter(F.col("day").isNotNull())

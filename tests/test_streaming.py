@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from elevclim.functions.calendar import parse_day
+from elevclim.operators.day_sums import readings_to_sums
 from elevclim.operators.readings import daily_from_readings, monthly_rollup
 from elevclim.plans import common
 from elevclim.sources import tables
@@ -69,6 +70,29 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001):
     assert _rows(sums.daily(stations), ["id", "date", "tmax", "tmin", "prcp"]) == once
 
 
+def test_a_batch_rewrites_only_the_months_it_touches(spark, sf001):
+    stations = common.stations(spark, sf001)
+    batch = readings_to_sums(tables.read_observations(spark, sf001)).filter("year >= 2009").persist()
+    late = batch.filter("year = 2010 and month = 3")
+    assert late.count() > 0
+    results = []
+    for folders in (["year"], ["year", "month"]):
+        root = tempfile.mkdtemp(prefix="sums-")
+        sums = StationDaySums(spark, root, folders)
+        sums.merge(batch, 0)
+        before = _part_files(f"{root}/sums")
+        sums.merge(late, 1)
+        rewritten = {os.path.dirname(p) for p in before - _part_files(f"{root}/sums")}
+        assert rewritten == {"year=2010/month=3" if "month" in folders else "year=2010"}
+        results.append(_rows(sums.daily(stations), ["id", "date", "tmax", "tmin", "prcp"]))
+        assert sums.read().agg(F.sum("n_tmax")).first()[0] == batch.unionByName(late).agg(F.sum("n_tmax")).first()[0]
+    _same(*results)
+
+
+def _part_files(folder: str) -> set[str]:
+    return {os.path.relpath(os.path.join(d, p), folder) for d, _, names in os.walk(folder) for p in names if p.startswith("part-")}
+
+
 def test_arrivals_and_monthly_cutoff_over_several_batches(spark, sf001):
     folder, _ = _split_readings(sf001, 3)
     arrivals = count_arrivals(spark, folder, tempfile.mkdtemp(prefix="arrivals-out-"), files_per_batch=1)
