@@ -25,6 +25,8 @@ MAX_DIFFERING_BITS = 3
 
 # A group of candidates with more members is compared in parts of about this size.
 PART_SIZE = 8192
+# Tasks that share the rows of a fingerprint with more copies than that.
+COPY_PARTS = 256
 
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -193,6 +195,27 @@ def _links(candidates: DataFrame, radius: int) -> DataFrame:
     return candidates.mapInArrow(run, "node bigint, other bigint")
 
 
+def _label_rows(marks: DataFrame, classes: DataFrame, part_size: int) -> DataFrame:
+    """``marks`` with the ``component_id`` that ``classes`` holds for each ``fingerprint``.
+
+    Rows of fingerprints with more than ``part_size`` ``copies`` are dealt to many tasks: they meet their few
+    labels first, by fingerprint and part, and then go on under keys of their own.
+    """
+    crowded = classes.where(F.col("copies") > part_size).select(
+        "fingerprint",
+        F.struct("component_id").alias("early"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(COPY_PARTS - 1).cast("bigint"))).alias("part"),
+    )
+    own = F.xxhash64("doc_id")
+    early = marks.withColumn("part", F.pmod(own, F.lit(COPY_PARTS))).join(crowded, ["fingerprint", "part"], "left")
+    labels = classes.select(F.col("fingerprint").alias("key"), "component_id")
+    return (
+        early.withColumn("key", F.when(F.col("early").isNull(), F.col("fingerprint")).otherwise(own))
+        .join(labels, "key", "left")
+        .withColumn("component_id", F.when(F.col("early").isNull(), F.col("component_id")).otherwise(F.col("early.component_id")))
+    )
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -211,7 +234,7 @@ def near_duplicates(
     copies never meet in one task and no link is lost.
     """
     marks = save_in_workspace(fingerprints(docs, shingle_words), "fingerprints")
-    classes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    classes = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     keyed = classes.where("node is not null").select(
         F.explode(_field_keys("fingerprint", radius)).alias("key"), "fingerprint", "node"
     )
@@ -238,14 +261,9 @@ def near_duplicates(
         .sortWithinPartitions("key", "low", "high", "node")
     )
     labels = connected_components(_links(candidates, radius))
-    return (
-        marks.join(classes, "fingerprint")
-        .join(labels, "node", "left")
-        .select(
-            "doc_id",
-            F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
-            F.coalesce("component", "node").alias("component_id"),
-        )
+    labelled = classes.join(labels, "node", "left").withColumn("component_id", F.coalesce("component", "node"))
+    return _label_rows(marks, labelled, part_size).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 

@@ -40,6 +40,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert marks[43] == marks[44] == 0
 
 
+def test_rows_of_large_groups_of_copies_get_their_label(spark):
+    texts = [_text(i % 3 if i < 90 else i) for i in range(100)]
+    docs = spark.createDataFrame([(1000 - i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs, part_size=20).collect()}
+    assert found == {1000 - i: 1000 - (87 + i % 3 if i < 90 else i) for i in range(100)}
+
+
 def test_large_groups_are_linked_within_the_radius():
     draw = np.random.default_rng(1)
     near = np.uint64(draw.integers(0, 1 << 62)) ^ (np.uint64(1) << draw.integers(0, 64, 300).astype(np.uint64))
