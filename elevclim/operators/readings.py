@@ -120,8 +120,11 @@ def quarantine(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Readings that fail validation, each with the first reason. Of k equal rows that pass
     the row checks, k - 1 are reported as ``copy``.
 
-    Equal rows share their reason, so that one count over one scan serves both cases."""
-    equal = screen_readings(readings, stations).groupBy(*READING_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_k"))
+    Equal rows share their reason, so that one count over one scan serves both cases. Hardly any rows
+    are equal, so that counting before the shuffle would hold a whole file split in memory: rows are
+    dealt out first, and each task counts its share."""
+    screened = screen_readings(readings, stations).repartition(*[c for c in READING_COLUMNS if c != "data"])
+    equal = screened.groupBy(*READING_COLUMNS, "reason").agg(F.count(F.lit(1)).alias("_k"))
     reported = F.when(F.col("reason").isNull(), F.col("_k") - 1).otherwise(F.col("_k"))
     return repeat_rows(equal, reported).select(*READING_COLUMNS, F.coalesce("reason", F.lit("copy")).alias("reason"))
 
@@ -130,11 +133,11 @@ def clean_daily(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Daily table from validated readings only, where the latest version of each
     station-day-element supersedes earlier ones (ties at the latest ``loaded_at`` averaged).
 
-    Three aggregates, each with map-side partial aggregation so a hot station or a large group
-    of copies shrinks before it is shuffled: distinct rows, sums per load time, then the sums at
-    the latest load time per station and day.
+    Three aggregates: distinct rows, sums per load time, then the sums at the latest load time per
+    station and day. The readings of a station and day meet in one task, so that one shuffle serves
+    all three and no task holds more than its share of the stations' days.
     """
-    screened = screen_readings(readings, stations).filter(F.col("reason").isNull())
+    screened = screen_readings(readings, stations).filter(F.col("reason").isNull()).repartition("id", "day")
     distinct_rows = screened.select(*READING_COLUMNS, "day", "id", "elevation").distinct()
     per_load = distinct_rows.groupBy("id", "elevation", "day", "data_type", "loaded_at").agg(
         F.sum("data").alias("_sum"), F.count("data").alias("_n")

@@ -86,3 +86,10 @@ def test_clean_daily_keeps_latest_version_and_averages_ties(spark):
     row = clean_daily(_obs(spark, rows), _stations(spark)).collect()
     assert len(row) == 1
     assert (row[0]["tmax"], row[0]["tmin"], row[0]["prcp"]) == (8.0, None, 3.0)
+
+
+def test_quarantine_deals_rows_out_before_it_counts_them(spark):
+    """Counting whole readings as they are scanned would hold a file split of them in memory."""
+    plan = quarantine(_obs(spark, READINGS), _stations(spark))._jdf.queryExecution().executedPlan().toString()
+    counts, dealt = plan.rindex("partial_count"), plan.index("REPARTITION_BY_COL")
+    assert counts < dealt and plan.count("Exchange hashpartitioning") == 1
