@@ -24,10 +24,10 @@ def _with_metrics(df: DataFrame, models: DataFrame, metrics=METRICS) -> DataFram
     return df.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics])))
 
 
-def predict_cells(cells: DataFrame, models: DataFrame) -> DataFrame:
-    """One row per cell, metric and period with a model: ``value = elevation * slope + intercept``.
+def predict_cells(cells: DataFrame, models: DataFrame, metrics=METRICS) -> DataFrame:
+    """One row per cell, metric of ``metrics`` and period with a model: ``value = elevation * slope + intercept``.
     Values are not clamped, so predicted precipitation can be negative."""
-    expanded = _with_metrics(cells, models).join(_models_by_metric(models), "metric")
+    expanded = _with_metrics(cells, models, metrics).join(_models_by_metric(models), "metric")
     return expanded.withColumn("value", F.col("elevation") * F.col("slope") + F.col("intercept")).drop(
         "slope", "intercept"
     )

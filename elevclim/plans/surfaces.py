@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from elevclim.operators.regression import fit_lines
 from elevclim.operators.reshape import first_to_last, periods_to_wide
 from elevclim.operators.surfaces import predict_cells, summarize_bands, summarize_states
 from elevclim.plans import common
-from elevclim.settings import period_labels, wide_period_column
+from elevclim.session import workspace
+from elevclim.settings import METRICS, period_labels, wide_period_column
 from elevclim.plans.sql_common import (
     CATALOGUE_VIEWS, CELL_VIEWS, DAILY_VIEWS, MODEL_VIEWS, MONTHLY_VIEWS, SUMMARY_VIEWS, change, wide, with_views,
 )
@@ -17,15 +20,34 @@ from elevclim.plans.sql_common import (
 CELL_FIELDS = ["state", "row_idx", "col_idx", "elevation"]
 
 
+def stored_cells(spark: SparkSession, root: str) -> DataFrame:
+    """The grid cells, clipped once and stored in files of even size for the surfaces computed on them."""
+    cells = common.cells(spark, root).select(*CELL_FIELDS)
+    return common.save_in_workspace(cells.hint("rebalance", "row_idx"), "cells")
+
+
+def save_by_metric(surface: Callable[[str], DataFrame], out: str) -> DataFrame:
+    """Write the rows that ``surface`` gives for each metric to their own folder of the table ``out``, and
+    read the table back.
+
+    One write per metric needs no sort. A single one would first have to sort all rows of a task by metric.
+    """
+    for metric in METRICS:
+        rows = surface(metric)
+        rows.drop("metric").write.mode("overwrite").parquet(f"{out}/metric={metric}")
+    return rows.sparkSession.read.parquet(out).select(*rows.columns)
+
+
 def build_surfaces(spark: SparkSession, root: str) -> DataFrame:
     """Persist the station normals and the fifteen models, then write the predicted tmax, tmin
     and prcp of every cell and period (not clamped) as the surface table."""
     normals = common.save_in_workspace(common.station_normals(spark, root), "normals")
     models = common.save_in_workspace(fit_lines(normals, ["metric", "period"]), "models")
-    surface = predict_cells(common.cells(spark, root).select(*CELL_FIELDS), models)
-    return common.save_in_workspace(
-        surface.select(*CELL_FIELDS, "metric", "period", "value"), "surface", partition_by="metric"
-    ).select(*CELL_FIELDS, "metric", "period", "value")
+    cells = stored_cells(spark, root)
+    return save_by_metric(
+        lambda metric: predict_cells(cells, models, [metric]).select(*CELL_FIELDS, "metric", "period", "value"),
+        workspace(spark, "surface"),
+    )
 
 
 def cell_surface_wide(spark: SparkSession, root: str) -> DataFrame:

@@ -34,3 +34,18 @@ def test_no_cross_joins_and_partial_aggregation_first(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     daily_plan = _plan(common.daily(spark, sf001))
     assert "partial_avg" in daily_plan
+
+
+def test_surfaces_are_written_without_a_sort(spark, tmp_path):
+    """Sorting the rows of a large grid by metric before they are written would spill them to disk."""
+    from elevclim.plans.surfaces import save_by_metric
+
+    cells = spark.createDataFrame([(1, 10.0), (2, 20.0)], "cell int, elevation double")
+    runs = spark._jsparkSession.sharedState().statusStore()
+    before = runs.executionsCount()
+    table = save_by_metric(lambda metric: cells.selectExpr("cell", f"'{metric}' as metric", "elevation * 2 as value"), str(tmp_path / "surface"))
+    plans = runs.executionsList()
+    written = [plans.apply(i).physicalPlanDescription() for i in range(before, plans.size())]
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in written) == 3
+    assert not any("Sort" in plan for plan in written)
+    assert sorted(map(tuple, table.collect())) == sorted((c, m, 20.0 * c) for c in (1, 2) for m in ("tmax", "tmin", "prcp"))
