@@ -13,6 +13,9 @@ EARTH_KM = 6371.0
 # Stations that are searched at once, and those beyond them in latitude that are tried first.
 SEARCHED, TRIED = 256, 128
 
+# More than the rounding error of a product of unit vectors.
+ROUNDING = 1e-13
+
 
 def _half_chord(latitude: np.ndarray, longitude: np.ndarray, latitudes: np.ndarray, longitudes: np.ndarray) -> np.ndarray:
     """Square of the sine of half the angle between places (radians): grows with the distance."""
@@ -25,10 +28,12 @@ def nearest(latitude: np.ndarray, longitude: np.ndarray, count: int) -> tuple[np
     and their distances in km.
 
     Places are taken in order of latitude. Those far to the north and south are left out as soon as they
-    cannot be nearer than what was found.
+    cannot be nearer than what was found. Products of unit vectors, which are quick, tell which few places
+    can be among the nearest; only the distances of these are worked out and sorted.
     """
     count = min(count, len(latitude) - 1)
     lat, lon = np.radians(latitude), np.radians(longitude)
+    points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
     order = np.argsort(lat, kind="stable")
     places, km = np.zeros((len(lat), count), np.int64), np.zeros((len(lat), count))
     for first in range(0, len(lat), SEARCHED) if count else ():
@@ -36,15 +41,23 @@ def nearest(latitude: np.ndarray, longitude: np.ndarray, count: int) -> tuple[np
         while len(left):
             low, high = max(0, first - tried), min(len(lat), first + SEARCHED + tried)
             others = np.sort(order[low:high])
-            apart = _half_chord(lat[left], lon[left], lat[others], lon[others])
-            apart[left[:, None] == others] = np.inf
-            best = np.argsort(apart, axis=1, kind="stable")[:, :count]
-            angle = 2 * np.arcsin(np.sqrt(np.clip(np.take_along_axis(apart, best, 1), 0, 1)))
+            if len(others) <= count:
+                tried *= 4
+                continue
+            close = points[left] @ points[others].T
+            close[np.arange(len(left)), np.searchsorted(others, left)] = -2
+            least = np.partition(close, len(others) - count, axis=1)[:, len(others) - count]
+            rows, columns = np.nonzero(close >= least[:, None] - ROUNDING)
+            one, other = left[rows], others[columns]
+            apart = _half_chord(lat[one], lon[one], lat[other][:, None], lon[other][:, None])[:, 0]
+            ranked = np.lexsort((columns, apart, rows))
+            best = ranked[np.searchsorted(rows, np.arange(len(left)))[:, None] + np.arange(count)]
+            angle = 2 * np.arcsin(np.sqrt(np.clip(apart[best], 0, 1)))
             # Everything not looked at lies at least this far north or south.
             south = lat[left] - lat[order[low - 1]] if low else np.full(len(left), np.inf)
             north = lat[order[high]] - lat[left] if high < len(lat) else np.full(len(left), np.inf)
-            done = (best.shape[1] == count) & (angle.max(axis=1) < np.minimum(south, north)) | (high - low == len(lat))
-            places[left[done]], km[left[done]] = others[best[done]], EARTH_KM * angle[done]
+            done = (angle.max(axis=1) < np.minimum(south, north)) | (high - low == len(lat))
+            places[left[done]], km[left[done]] = other[best[done]], EARTH_KM * angle[done]
             left, tried = left[~done], 4 * tried
     return places, km
 

@@ -203,14 +203,17 @@ def neighbour_check(spark: SparkSession, root: str, neighbours: int = NEIGHBOURS
     difference points to a wrong reading that carries no quality flag.
 
     Departures from the station's own normals are compared, so that height and season don't matter.
+    Both tables are stored before they are joined on month and period: otherwise these would be worked
+    out from the date text over and over for each reading scanned.
     """
     stations = common.stations(spark, root)
     daily = clean_daily(tables.read_observations(spark, root), stations)
     long = with_period(daily.select("id", "date", "year", "month", "tmax", "tmin")).unpivot(
         ["id", "date", "month", "period"], ["tmax", "tmin"], "metric", "value"
     )
-    normals = common.month_normals(spark, root).withColumnRenamed("value", "normal")
-    departures = long.where("value is not null").join(normals, ["metric", "id", "month", "period"])
+    long = common.save_in_workspace(long.where("value is not null"), "daily-temperatures")
+    normals = common.save_in_workspace(common.month_normals(spark, root).withColumnRenamed("value", "normal"), "month-normals")
+    departures = long.join(normals, ["metric", "id", "month", "period"])
     placed = departures.join(stations.select("id", "latitude", "longitude"), "id").select(
         "metric", "id", "date", "value", (F.col("value") - F.col("normal")).alias("departure"), "latitude", "longitude"
     )

@@ -8,14 +8,15 @@ from elevclim.functions.calendar import in_periods
 
 def test_parse_day_accepts_only_real_eight_digit_days(spark):
     texts = ["19380101", "20000229", "19000229", "19270230", "19541301", "19600600", "1988-06-01",
-             "2018123", "201812311", " 20181231", None]
+             "2018123", "201812311", " 20181231", "2018121 ", "2018121T", "201812 1", "1988-6-1", "+2018121", None]
     rows = spark.createDataFrame([(t,) for t in texts], "d string").select(
         "d", parse_day(F.col("d")).cast("string").alias("day")
     ).collect()
     got = {r["d"]: r["day"] for r in rows}
     assert got["19380101"] == "1938-01-01"
     assert got["20000229"] == "2000-02-29"
-    for bad in ["19000229", "19270230", "19541301", "19600600", "1988-06-01", "2018123", "201812311", " 20181231"]:
+    for bad in ["19000229", "19270230", "19541301", "19600600", "1988-06-01", "2018123", "201812311", " 20181231",
+                "2018121 ", "2018121T", "201812 1", "1988-6-1", "+2018121"]:
         assert got[bad] is None, bad
     assert got[None] is None
 

@@ -49,3 +49,11 @@ def test_surfaces_are_written_without_a_sort(spark, tmp_path):
     assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in written) == 3
     assert not any("Sort" in plan for plan in written)
     assert sorted(map(tuple, table.collect())) == sorted((c, m, 20.0 * c) for c in (1, 2) for m in ("tmax", "tmin", "prcp"))
+
+
+def test_neighbours_are_compared_on_stored_days(spark, sf001):
+    """Joining readings on month and period would parse each reading's date text many times."""
+    from elevclim.plans.station_records import neighbour_check
+
+    assert "date" in neighbour_check(spark, sf001).columns
+    assert "observations.parquet" not in _plan(neighbour_check(spark, sf001))

@@ -92,4 +92,4 @@ def test_quarantine_deals_rows_out_before_it_counts_them(spark):
     """Counting whole readings as they are scanned would hold a file split of them in memory."""
     plan = quarantine(_obs(spark, READINGS), _stations(spark))._jdf.queryExecution().executedPlan().toString()
     counts, dealt = plan.rindex("partial_count"), plan.index("REPARTITION_BY_COL")
-    assert counts < dealt and plan.count("Exchange hashpartitioning") == 1
+    assert counts < dealt and plan[:dealt].count("Exchange") == 1
