@@ -55,21 +55,19 @@ def cell_surface_wide(spark: SparkSession, root: str) -> DataFrame:
     written as one surface table per metric.
 
     The wide rows come straight from the cells joined to the per-metric model row, without a
-    long intermediate or a shuffle of the cells.
+    long intermediate.
     """
-    models = common.models(spark, root)
+    models = common.save_in_workspace(common.models(spark, root), "models")
     # One row per metric: bounded by construction, so broadcast.
     wide_models = F.broadcast(periods_to_slopes(models))
-    cells = common.cells(spark, root).select(*CELL_FIELDS)
-    expanded = cells.withColumn("metric", F.explode(F.array(*[F.lit(m) for m in ("tmax", "tmin", "prcp")])))
-    joined = expanded.join(wide_models, "metric")
+    cells = stored_cells(spark, root)
     cols = []
     for label in period_labels():
         s, i = F.col(f"_s_{label}"), F.col(f"_i_{label}")
         cols.append((F.col("elevation") * s + i).alias(wide_period_column(label)))
-    wide = joined.select(*CELL_FIELDS, "metric", *cols)
-    return common.save_in_workspace(wide, "surface-wide", partition_by="metric").select(
-        *CELL_FIELDS, "metric", *[wide_period_column(label) for label in period_labels()]
+    return save_by_metric(
+        lambda metric: cells.withColumn("metric", F.lit(metric)).join(wide_models, "metric").select(*CELL_FIELDS, "metric", *cols),
+        workspace(spark, "surface-wide"),
     )
 
 
